@@ -49,3 +49,25 @@ def number_small(df: DataFrame, order_cols: Sequence[str | Column], name: str, g
     """``row_number`` for tables of metadata (one row per file, field or chunk)."""
     w = Window.partitionBy(*group_cols).orderBy(*order_cols)
     return df.withColumn(name, F.row_number().over(w).cast("bigint"))
+
+
+def first_n_per_group(
+    df: DataFrame, group_col: str, position_col: str, n: int, name: str = "rank", chunk_rows: int = DEFAULT_CHUNK_ROWS
+) -> DataFrame:
+    """The ``n`` rows of each group with the smallest positions, ranked 1..n.
+
+    Chunks of positions are counted first; chunks that start at or beyond rank ``n``
+    are dropped before any row is sorted, so a very large group costs one scan, not a
+    sort of the whole group in one task.
+    """
+    keyed = df.withColumn("_chunk", F.floor(F.col(position_col) / F.lit(chunk_rows)))
+    sizes = keyed.groupBy(group_col, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group_col).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(group_col, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off")).filter(
+        F.col("_off") < n
+    )
+    within = Window.partitionBy(group_col, "_chunk").orderBy(position_col)
+    ranked = keyed.join(offsets, [group_col, "_chunk"]).withColumn(
+        name, (F.col("_off") + F.row_number().over(within)).cast("bigint")
+    )
+    return ranked.filter(F.col(name) <= n).drop("_chunk", "_off")

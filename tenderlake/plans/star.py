@@ -22,6 +22,9 @@ from tenderlake.sinks import warehouse as W
 from tenderlake.sources.feed import lines_from_table, scan_json_tree as _scan_json_tree
 
 
+_LOCK = threading.RLock()
+
+
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines_from_table(read_table(spark, tables_dir, "feed_lines"))
 
@@ -30,8 +33,42 @@ def load_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "load_ledger")
 
 
+_STAGED: dict[tuple[str, str, str], str] = {}
+
+
+def _staged(spark: SparkSession, tables_dir: str, label: str, build) -> DataFrame:
+    """Write ``build()`` once per session and input folder to the shared folder and
+    read it back: the feed is parsed once, and later jobs read pruned columns."""
+    key = (spark.sparkContext.applicationId, tables_dir, label)
+    with _LOCK:
+        path = _STAGED.get(key)
+        if path is None:
+            path = new_folder(spark, label)
+            build().write.parquet(path)
+            _STAGED[key] = path
+    return spark.read.parquet(path)
+
+
+def classified(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-blank scanned lines with status and parsed value (see ``classify_lines``)."""
+    return _staged(
+        spark,
+        tables_dir,
+        "parsed-lines",
+        lambda: R.classify_lines(feed(spark, tables_dir)).filter(F.col("status") != "blank"),
+    )
+
+
+def typed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _staged(spark, tables_dir, "typed-lines", lambda: S.typed_lines(classified(spark, tables_dir)))
+
+
 def typed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.typed_records(R.classify_lines(feed(spark, tables_dir)))
+    return S.records_of(typed_lines(spark, tables_dir))
+
+
+def parsed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.records(classified(spark, tables_dir))
 
 
 # -- scans, parsing and routing ------------------------------------------------------
@@ -50,17 +87,17 @@ def quarantine_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def route_by_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.route_by_prefix(feed(spark, tables_dir))
+    return typed(spark, tables_dir).select("line_id", "kind", "target")
 
 
 def filter_keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.filter_keyed(feed(spark, tables_dir))
+    return typed(spark, tables_dir).filter(F.col("cig").isNotNull()).select("line_id", "cig")
 
 
 def tag_lineage(spark: SparkSession, tables_dir: str, run_epoch: int | None = None) -> DataFrame:
     lines = feed(spark, tables_dir)
     epoch = int(_dt.datetime.now().timestamp()) if run_epoch is None else int(run_epoch)
-    recs = R.records(R.classify_lines(lines))
+    recs = parsed_records(spark, tables_dir)
     return R.tag_lineage(recs, R.file_order(R.scanned(lines)), epoch)
 
 
@@ -160,7 +197,6 @@ def file_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- loads into a store --------------------------------------------------------------
 
 _STORES: dict[tuple[str, str, str], str] = {}
-_LOCK = threading.Lock()
 
 
 def _memo_store(spark: SparkSession, tables_dir: str, label: str, build) -> W.StarStore:

@@ -17,8 +17,17 @@ LINE_COLUMNS = ["line_id", "file_path", "line_no", "line", "arrival_ts"]
 
 
 def lines_from_table(df: DataFrame) -> DataFrame:
-    """Use a table of feed lines as it is, keeping only the columns the jobs read."""
-    return df.select(*LINE_COLUMNS)
+    """Use a table of feed lines as it is, keeping only the columns the jobs read.
+
+    Parsing is CPU-bound, so a table that scans as fewer splits than the cluster has
+    cores (a small table stored as one file) is spread round-robin first; a large
+    table already scans as many splits and is left alone.
+    """
+    out = df.select(*LINE_COLUMNS)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if out.rdd.getNumPartitions() < cores:
+        out = out.repartition(cores)
+    return out
 
 
 def read_lines_table(spark: SparkSession, path: str) -> DataFrame:
