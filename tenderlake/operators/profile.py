@@ -44,6 +44,18 @@ def normalize_name(key: Column) -> Column:
     return F.replace(F.lower(key), F.lit(" "), F.lit("_"))
 
 
+def keep_last_per_field(entries: Column) -> Column:
+    """Of entries sharing a ``field``, keep the one written last.
+
+    A fold over the array evaluates ``entries`` once; a lambda that referred back to
+    the whole array would re-evaluate it (and the parse under it) per element."""
+    return F.aggregate(
+        entries,
+        F.slice(entries, 1, 0),
+        lambda acc, e: F.concat(F.filter(acc, lambda x: x["field"] != e["field"]), F.array(e)),
+    )
+
+
 def normalized_entries(recs: DataFrame) -> DataFrame:
     """One row per record and normalised field: line_id, order columns, pos (written
     position), original, field, value (variant) and text (written JSON text)."""
@@ -55,10 +67,7 @@ def normalized_entries(recs: DataFrame) -> DataFrame:
             i.alias("pos"), e["key"].alias("original"), normalize_name(e["key"]).alias("field"), e["value"].alias("value")
         ),
     )
-    last_only = F.filter(
-        entries,
-        lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries) + 1), lambda later: later["field"] == e["field"]),
-    )
+    last_only = keep_last_per_field(entries)
     exploded = recs.select("line_id", *R.ORDER, texts.alias("_texts"), F.explode(last_only).alias("_e"))
     return exploded.select(
         "line_id",
@@ -85,31 +94,47 @@ def entry_order() -> Column:
     return F.struct(*[F.col(c) for c in R.ORDER], F.col("pos"))
 
 
-def field_type_histogram(entries: DataFrame) -> DataFrame:
-    voted = entries.withColumn("type", C.vote_type(F.col("value"))).filter(F.col("type").isNotNull())
-    first = F.min(F.struct(*[F.col(c) for c in R.ORDER], F.col("line_id")))
-    return voted.groupBy("field", "type").agg(F.count(F.lit(1)).alias("n"), first.alias("_first")).select(
-        "field", "type", "n", F.col("_first.line_id").alias("first_seen"), "_first"
+def field_type_stats(entries: DataFrame) -> DataFrame:
+    """One pass over the entries: per (field, voted type) the votes, the first vote
+    (canonical order, then line_id), the first vote's written position, and the
+    longest string.  Null values do not vote.  Everything else derives from this
+    small table, so the entries are read once."""
+    value = F.col("value")
+    voted = entries.withColumn("type", C.vote_type(value)).filter(F.col("type").isNotNull())
+    strlen = F.when(C.is_string(value), F.length(C.as_string(value)))
+    return voted.groupBy("field", "type").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.struct(*[F.col(c) for c in R.ORDER], F.col("line_id"))).alias("_first"),
+        F.min(entry_order()).alias("_fv"),
+        F.max(strlen).alias("_len"),
     )
 
 
+def field_type_histogram(entries: DataFrame) -> DataFrame:
+    return field_type_stats(entries).select("field", "type", "n", F.col("_first.line_id").alias("first_seen"), "_first")
+
+
 def field_max_length(entries: DataFrame) -> DataFrame:
-    valued = entries.filter(F.col("value").isNotNull() & ~F.is_variant_null(F.col("value")))
-    strlen = F.when(C.is_string(F.col("value")), F.length(C.as_string(F.col("value"))))
-    return valued.groupBy("field").agg(F.coalesce(F.max(strlen), F.lit(0)).cast("bigint").alias("max_len"))
+    return lengths_of(field_type_stats(entries))
 
 
-def majority_type(entries: DataFrame) -> DataFrame:
+def lengths_of(stats: DataFrame) -> DataFrame:
+    return stats.groupBy("field").agg(F.coalesce(F.max("_len"), F.lit(0)).cast("bigint").alias("max_len"))
+
+
+def majority_of(stats: DataFrame) -> DataFrame:
     """Per field: the type with most votes (ties to the earliest first vote) and its
     position by first vote (then written order within that record)."""
-    hist = field_type_histogram(entries)
-    ranked = hist.withColumn(
+    ranked = stats.withColumn(
         "_rk", F.row_number().over(Window.partitionBy("field").orderBy(F.desc("n"), F.asc("_first")))
     ).filter(F.col("_rk") == 1)
-    voted = entries.filter(C.vote_type(F.col("value")).isNotNull())
-    first_vote = voted.groupBy("field").agg(F.min(entry_order()).alias("_fv"))
+    first_vote = stats.groupBy("field").agg(F.min("_fv").alias("_fv"))
     positioned = first_vote.withColumn("position", F.row_number().over(Window.orderBy("_fv")).cast("bigint"))
-    return ranked.join(positioned, "field").select("field", "type", "position", "n")
+    return ranked.join(positioned.select("field", "position"), "field").select("field", "type", "position", "n")
+
+
+def majority_type(entries: DataFrame) -> DataFrame:
+    return majority_of(field_type_stats(entries))
 
 
 def column_type(type_name: Column, max_len: Column) -> Column:
@@ -172,8 +197,9 @@ def profile(spark: SparkSession, entries: DataFrame) -> DataFrame:
 
     The votes and lengths are computed in one distributed pass; the per-field result
     is collected once to assign unique column names in position order."""
-    majority = majority_type(entries).drop("n")
-    lengths = field_max_length(entries)
+    stats = field_type_stats(entries)
+    majority = majority_of(stats).drop("n")
+    lengths = lengths_of(stats)
     per_field = majority.join(lengths, "field", "left").select(
         "field",
         "type",
@@ -190,13 +216,13 @@ def profile(spark: SparkSession, entries: DataFrame) -> DataFrame:
 
 def full_data_profile(entries: DataFrame) -> DataFrame:
     """Votes and lengths over every record: type, its votes, all votes, longest string."""
-    hist = field_type_histogram(entries)
+    hist = field_type_stats(entries)
     ranked = hist.withColumn(
         "_rk", F.row_number().over(Window.partitionBy("field").orderBy(F.desc("n"), F.asc("_first")))
     )
     totals = hist.groupBy("field").agg(F.sum("n").cast("bigint").alias("total"))
     best = ranked.filter(F.col("_rk") == 1).select("field", "type", F.col("n").alias("votes"))
-    lengths = field_max_length(entries)
+    lengths = lengths_of(hist)
     return (
         best.join(totals, "field")
         .join(lengths, "field", "left")

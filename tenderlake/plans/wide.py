@@ -89,7 +89,8 @@ def schema_evolution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _keyed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return WD.keyed_wide_records(_records(spark, tables_dir))
+    """Keyed records with their normalised field map, staged once per session."""
+    return _staged(spark, tables_dir, "wide-keyed", lambda: WD.keyed_wide_records(_records(spark, tables_dir)))
 
 
 def _keyed_entries(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
