@@ -24,6 +24,40 @@ from tenderlake.sources.feed import lines_from_table, scan_json_tree as _scan_js
 
 _LOCK = threading.RLock()
 
+# Reference SQL (DuckDB dialect) for the file-level jobs, over the input tables
+# registered as views under their names; tests compare the jobs with these.
+SCAN_JSON_TREE_SQL = """
+SELECT file_path, regexp_extract(file_path, '[^/]*$') AS file_name, count(*) AS lines
+FROM feed_lines
+WHERE file_path LIKE '%.json'
+GROUP BY file_path
+"""
+
+SKIP_IMPORTED_FILES_SQL = """
+SELECT DISTINCT f.file_path
+FROM feed_lines f
+WHERE f.file_path LIKE '%.json'
+  AND NOT EXISTS (SELECT 1 FROM load_ledger l WHERE l.file_path = f.file_path)
+"""
+
+RETRY_FAILED_FILES_SQL = """
+SELECT f.file_path,
+       EXISTS (SELECT 1 FROM load_ledger l WHERE l.file_path = f.file_path AND l.status = 'failed') AS retry
+FROM (SELECT DISTINCT file_path FROM feed_lines WHERE file_path LIKE '%.json') f
+WHERE NOT EXISTS (SELECT 1 FROM load_ledger l WHERE l.file_path = f.file_path AND l.status = 'completed')
+"""
+
+LEDGER_FILE_STATUS_SQL = """
+SELECT file_path, status, attempts, error_message
+FROM (
+  SELECT file_path, status, error_message,
+         count(*) OVER (PARTITION BY file_path) AS attempts,
+         row_number() OVER (PARTITION BY file_path ORDER BY processed_at DESC, entry_id DESC) AS rk
+  FROM load_ledger
+)
+WHERE rk = 1
+"""
+
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines_from_table(read_table(spark, tables_dir, "feed_lines"))
