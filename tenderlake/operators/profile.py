@@ -192,12 +192,23 @@ def collect_fields(per_field: DataFrame) -> list:
 PROFILE_SCHEMA = "field string, type string, position bigint, column_name string, column_type string, max_len bigint"
 
 
+def small_copy(spark: SparkSession, stats: DataFrame) -> DataFrame:
+    """Materialise the per-(field, type) statistics (at most five rows per field,
+    checked against :data:`MAX_FIELDS`) so the votes, lengths and positions derived
+    from them cost one pass over the entries."""
+    limit = 5 * MAX_FIELDS
+    rows = stats.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"more than {MAX_FIELDS} fields to profile")
+    return spark.createDataFrame(rows, stats.schema)
+
+
 def profile(spark: SparkSession, entries: DataFrame) -> DataFrame:
     """One row per field: field, type, position, column_name, column_type, max_len.
 
     The votes and lengths are computed in one distributed pass; the per-field result
     is collected once to assign unique column names in position order."""
-    stats = field_type_stats(entries)
+    stats = small_copy(spark, field_type_stats(entries))
     majority = majority_of(stats).drop("n")
     lengths = lengths_of(stats)
     per_field = majority.join(lengths, "field", "left").select(

@@ -113,11 +113,11 @@ def scan_json_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_json_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.parse_json_lines(feed(spark, tables_dir))
+    return R.records(classified(spark, tables_dir)).select("line_id", "file_path", "line_no", "raw_json")
 
 
 def quarantine_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.quarantine_lines(feed(spark, tables_dir))
+    return R.quarantine(classified(spark, tables_dir))
 
 
 def route_by_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tenderlake.operators import profile as PR
 from tenderlake.operators import records as R
 from tenderlake.operators import wide as WD
 from tenderlake.plans.context import new_folder
-from tenderlake.plans.star import _staged, feed, load_ledger, parsed_records
+from tenderlake.plans.star import _staged, classified, feed, load_ledger, parsed_records
 from tenderlake.sinks import widestore as WS
 
 
@@ -165,7 +165,12 @@ def _memo(spark: SparkSession, tables_dir: str, label: str, build) -> WS.WideSto
 
 
 def wide_store(spark: SparkSession, tables_dir: str) -> WS.WideStore:
-    return _memo(spark, tables_dir, "wide", lambda st: WS.load_wide_run(st, feed(spark, tables_dir)))
+    return _memo(
+        spark,
+        tables_dir,
+        "wide",
+        lambda st: WS.load_wide_run(st, feed(spark, tables_dir), classified=classified(spark, tables_dir)),
+    )
 
 
 def wide_columns(store: WS.WideStore) -> list[str]:
