@@ -247,7 +247,12 @@ def _memo_store(spark: SparkSession, tables_dir: str, label: str, build) -> W.St
 
 def full_store(spark: SparkSession, tables_dir: str) -> W.StarStore:
     """The whole feed loaded into an empty store in one run."""
-    return _memo_store(spark, tables_dir, "star", lambda st: W.load_star_run(st, feed(spark, tables_dir)))
+    return _memo_store(
+        spark,
+        tables_dir,
+        "star",
+        lambda st: W.load_star_run(st, feed(spark, tables_dir), classified=classified(spark, tables_dir)),
+    )
 
 
 def _load_history(store: W.StarStore, lines: DataFrame, ledger: DataFrame) -> None:

@@ -134,6 +134,7 @@ def load_star_run(
     run_ts: _dt.datetime | None = None,
     stop_before_ledger: bool = False,
     ledger_rows: DataFrame | None = None,
+    classified: DataFrame | None = None,
 ) -> int | None:
     """Load one run into the store and return its run id (None when nothing to load).
 
@@ -142,7 +143,8 @@ def load_star_run(
     ledger is loaded.  Children, archive and quarantine are appended, the master is
     merged (last record in canonical order wins), and the ledger rows come last.
     ``ledger_rows`` (columns of :func:`seed_ledger`) replace the generated ledger rows,
-    to record a load whose history was kept elsewhere.
+    to record a load whose history was kept elsewhere.  ``classified`` may pass in an
+    existing classification of ``lines`` (see ``records.classify_lines``).
     """
     spark = store.spark
     run_ts = run_ts or _dt.datetime.now().replace(microsecond=0)
@@ -153,7 +155,10 @@ def load_star_run(
     todo = todo.select("file_path").distinct().join(done, "file_path", "left_anti")
     if todo.isEmpty():
         return None
-    classified = R.classify_lines(lines.join(todo, "file_path", "left_semi"))
+    if classified is None:
+        classified = R.classify_lines(lines.join(todo, "file_path", "left_semi"))
+    else:
+        classified = classified.join(todo, "file_path", "left_semi")
 
     # Parse once: every later table reads pruned columns of this staging copy.
     store.write(S.typed_lines(classified), "staging", run_id)
