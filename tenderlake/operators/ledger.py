@@ -56,22 +56,32 @@ def ledger_after_run(ledger: DataFrame, loaded: DataFrame) -> DataFrame:
     return old.join(new.select("file_path"), "file_path", "left_anti").unionByName(new)
 
 
-def file_counts(lines: DataFrame) -> DataFrame:
-    """Per scanned file: records, bad lines and first arrival."""
-    classified = R.classify_lines(lines)
-    return classified.groupBy("file_path").agg(
+def file_counts(lines: DataFrame, classified: DataFrame | None = None) -> DataFrame:
+    """Per scanned file: records, bad lines and first arrival (partial aggregates, so
+    lines are combined per file before any shuffle).  ``classified`` may pass in an
+    existing classification of ``lines`` that leaves out blank lines; files are then
+    listed from ``lines`` itself, so a file of blank lines still gets its row."""
+    if classified is None:
+        classified = R.classify_lines(lines)
+    counts = classified.groupBy("file_path").agg(
         F.count(F.when(F.col("status") == "record", 1)).alias("records"),
         F.count(F.when(F.col("status").isin("not_object", "invalid_json"), 1)).alias("bad_lines"),
-        F.min("arrival_ts").alias("first_arrival"),
+    )
+    files = R.scanned(lines).groupBy("file_path").agg(F.min("arrival_ts").alias("first_arrival"))
+    return files.join(counts, "file_path", "left").select(
+        "file_path",
+        F.coalesce("records", F.lit(0)).cast("bigint").alias("records"),
+        F.coalesce("bad_lines", F.lit(0)).cast("bigint").alias("bad_lines"),
+        "first_arrival",
     )
 
 
-def import_summary(lines: DataFrame) -> DataFrame:
+def import_summary(lines: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """Per file in load order: seq, records, bad lines, running total and percent done.
 
     The windows run over the per-file table (one row per file), not over data rows.
     """
-    per_file = file_counts(lines)
+    per_file = file_counts(lines, classified)
     order = Window.orderBy("first_arrival", "file_path")
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     n = F.count(F.lit(1)).over(Window.partitionBy())

@@ -213,7 +213,7 @@ def ledger_file_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def import_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.import_summary(feed(spark, tables_dir))
+    return L.import_summary(feed(spark, tables_dir), classified(spark, tables_dir))
 
 
 def file_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -221,9 +221,7 @@ def file_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = feed(spark, tables_dir)
     ledger = load_ledger(spark, tables_dir)
     todo = L.pending_files(R.scan_files(lines), ledger)
-    counts = L.file_counts(lines.join(todo, "file_path", "left_semi")).select(
-        "file_path", F.col("records").alias("record_count")
-    )
+    counts = L.file_counts(lines, classified(spark, tables_dir)).select("file_path", F.col("records").alias("record_count"))
     loaded = todo.join(counts, "file_path", "left").fillna(0, ["record_count"])
     return L.ledger_after_run(ledger, loaded)
 

@@ -127,6 +127,27 @@ def file_stats(classified: DataFrame) -> DataFrame:
     )
 
 
+def pending_files(
+    store: StarStore, lines: DataFrame, files: DataFrame | None, run_id: int
+) -> tuple[DataFrame | None, bool]:
+    """Files this run loads, written once as a small table of paths, and whether that
+    is every scanned file (then no line needs to be matched against it).
+
+    The written table carries its real size, so the planner broadcasts it into the
+    line filter when it is small and shuffles both sides when it is not.  Returns
+    ``(None, False)`` when nothing is pending."""
+    done = store.ledger().filter(F.col("status") == "completed").select("file_path")
+    no_history = done.isEmpty()
+    todo = (files if files is not None else R.scan_files(lines)).select("file_path").distinct()
+    if not no_history:
+        todo = todo.join(done, "file_path", "left_anti")
+    store.write(todo, "pending", run_id)
+    todo = store.spark.read.parquet(store.path("pending", run_id))
+    if todo.isEmpty():
+        return None, False
+    return todo, files is None and no_history
+
+
 def load_star_run(
     store: StarStore,
     lines: DataFrame,
@@ -150,14 +171,12 @@ def load_star_run(
     run_ts = run_ts or _dt.datetime.now().replace(microsecond=0)
     committed = store.committed_runs()
     run_id = (max(committed) + 1) if committed else 1
-    done = store.ledger().filter(F.col("status") == "completed").select("file_path")
-    todo = files if files is not None else R.scan_files(lines)
-    todo = todo.select("file_path").distinct().join(done, "file_path", "left_anti")
-    if todo.isEmpty():
+    todo, every_file = pending_files(store, lines, files, run_id)
+    if todo is None:
         return None
     if classified is None:
-        classified = R.classify_lines(lines.join(todo, "file_path", "left_semi"))
-    else:
+        classified = R.classify_lines(lines if every_file else lines.join(todo, "file_path", "left_semi"))
+    elif not every_file:
         classified = classified.join(todo, "file_path", "left_semi")
 
     # Parse once: every later table reads pruned columns of this staging copy.
