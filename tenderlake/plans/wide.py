@@ -47,11 +47,11 @@ def field_type_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def field_max_length(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return PR.field_max_length(_sample_entries(spark, tables_dir))
+    return _profile(spark, tables_dir).select("field", "max_len")
 
 
 def majority_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return PR.majority_type(_sample_entries(spark, tables_dir)).select("field", "type", "position")
+    return _profile(spark, tables_dir).select("field", "type", "position")
 
 
 def size_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
