@@ -4,10 +4,13 @@ Layout under one root folder::
 
     staging/run_id=N/      typed records of run N (parsed once, read by every table)
     notices/run_id=N/ ...  child tables, archive and quarantine: rows appended by run N
-    master/run_id=N/       full master snapshot after run N, sorted by cig within files
+    master/run_id=N/bucket=B/  master rows of the key buckets run N touched, sorted by cig
+    master_index/run_id=N/ the buckets run N rewrote
     ledger/run_id=N/       one row per file of run N, written last
 
-A run is visible only once its ledger rows exist, so a run stopped before its ledger
+The master is split into key buckets (a hash of ``cig``); a run rewrites only the
+buckets its records touch, and a reader takes each bucket from the latest committed
+run that wrote it.  A run is visible only once its ledger rows exist, so a run stopped before its ledger
 write leaves nothing visible, and retrying it overwrites the same ``run_id=N``
 folders.  Every write is a whole Spark job committed by the output committer, so a
 lost executor only re-runs tasks.  One writer per store is assumed.
@@ -19,7 +22,7 @@ import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,12 +48,21 @@ LEDGER_SCHEMA = T.StructType(
 )
 
 
+# Key buckets of the master table.
+MASTER_BUCKETS = 256
+
+
+def bucket_of(key: Column, buckets: int = MASTER_BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
 class StarStore:
     """Reader and writer of one store root (a local path or any Hadoop URI)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, master_buckets: int = MASTER_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.master_buckets = master_buckets
 
     def path(self, table: str, run_id: int | None = None) -> str:
         p = f"{self.root}/{table}"
@@ -90,18 +102,40 @@ class StarStore:
         return df.filter(F.col("run_id").isin(runs)).drop("run_id")
 
     def master(self, runs: Sequence[int] | None = None) -> DataFrame | None:
-        """The master snapshot of the latest committed run that wrote one."""
+        """The master as of the given committed runs: each key bucket from the latest
+        of those runs that rewrote it (partition-pruned to exactly those folders)."""
         runs = self.committed_runs() if runs is None else list(runs)
-        if not runs:
+        index = self._read("master_index")
+        if index is None or not runs:
             return None
-        df = self._read("master")
-        if df is None:
-            return None
-        present = {r[0] for r in df.select("run_id").distinct().collect()}
-        usable = [r for r in runs if r in present]
-        if not usable:
+        latest = (
+            index.filter(F.col("run_id").isin(runs)).groupBy("bucket").agg(F.max("run_id").alias("run_id")).collect()
+        )
+        if not latest:
             return None
-        return self.spark.read.parquet(self.path("master", max(usable)))
+        by_run: dict[int, list[int]] = {}
+        for row in latest:
+            by_run.setdefault(int(row["run_id"]), []).append(int(row["bucket"]))
+        wanted = None
+        for run_id, buckets in by_run.items():
+            part = (F.col("run_id") == run_id) & F.col("bucket").isin(buckets)
+            wanted = part if wanted is None else (wanted | part)
+        return self.spark.read.parquet(self.path("master")).filter(wanted).drop("run_id")
+
+    def write_master(self, merged: DataFrame, touched: list[int], run_id: int) -> None:
+        """Write the merged rows of the touched buckets, one file group per bucket,
+        then the list of buckets this run rewrote."""
+        (
+            merged.withColumn("bucket", bucket_of(F.col("cig"), self.master_buckets))
+            .repartition("bucket")
+            .sortWithinPartitions("cig")
+            .write.mode("overwrite")
+            .partitionBy("bucket")
+            .parquet(self.path("master", run_id))
+        )
+        self.spark.createDataFrame([(b,) for b in touched], "bucket int").coalesce(1).write.mode("overwrite").parquet(
+            self.path("master_index", run_id)
+        )
 
     def max_id(self, name: str, runs: Sequence[int]) -> int:
         df = self.table(name, runs)
@@ -190,9 +224,13 @@ def load_star_run(
     store.write(S.archive_rows(typed, store.max_id("archive", committed)), "archive", run_id)
     store.write(R.quarantine(staged), "quarantine", run_id)
 
+    new = S.master_candidates(typed).withColumn("bucket", bucket_of(F.col("cig"), store.master_buckets))
+    touched = sorted(int(r[0]) for r in new.select("bucket").distinct().collect())
     stored = store.master(committed)
-    merged = S.upsert_last_wins(stored, typed)
-    store.write(merged.repartition("cig").sortWithinPartitions("cig"), "master", run_id)
+    if stored is not None:
+        stored = stored.filter(F.col("bucket").isin(touched))
+    rows = new if stored is None else stored.select(*new.columns).unionByName(new)
+    store.write_master(S.merge_last_wins(rows), touched, run_id)
 
     if stop_before_ledger:
         return run_id
