@@ -6,6 +6,7 @@ Layout under one root folder::
     notices/run_id=N/ ...  child tables, archive and quarantine: rows appended by run N
     master/run_id=N/bucket=B/  master rows of the key buckets run N touched, sorted by cig
     master_index/run_id=N/ the buckets run N rewrote
+    id_marks/run_id=N/     largest id per numbered table after run N
     ledger/run_id=N/       one row per file of run N, written last
 
 The master is split into key buckets (a hash of ``cig``); a run rewrites only the
@@ -32,6 +33,7 @@ from tenderlake.operators import star as S
 
 APPEND_TABLES = ("notices", "awards", "bidders", "amendments", "archive", "quarantine")
 STAR_TABLES = ("master", "notices", "awards", "bidders", "amendments", "archive")
+NUMBERED_TABLES = ("notices", "awards", "bidders", "amendments", "archive")
 
 LEDGER_SCHEMA = T.StructType(
     [
@@ -138,10 +140,29 @@ class StarStore:
         )
 
     def max_id(self, name: str, runs: Sequence[int]) -> int:
-        df = self.table(name, runs)
-        if df is None:
+        """Largest id of a table over the given runs, from the per-run id marks (one
+        small row per table and run), so a new run never scans the stored rows."""
+        if not runs:
+            return 0
+        marks = self._read("id_marks")
+        if marks is None:
             return 0
-        return int(df.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0])
+        got = marks.filter(F.col("run_id").isin(list(runs)) & (F.col("table_name") == name)).agg(F.max("max_id")).first()[0]
+        return int(got or 0)
+
+    def write_id_marks(self, names: Sequence[str], run_id: int, previous: dict[str, int]) -> None:
+        """Record, per numbered table, the largest id after this run: the previous mark
+        when the run added no rows, else the largest id among this run's rows only."""
+        parts = [
+            self.spark.read.parquet(self.path(name, run_id)).agg(
+                F.coalesce(F.max("id"), F.lit(previous[name])).cast("bigint").alias("max_id")
+            ).select(F.lit(name).alias("table_name"), "max_id")
+            for name in names
+        ]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        out.coalesce(1).write.mode("overwrite").parquet(self.path("id_marks", run_id))
 
     # -- writing -----------------------------------------------------------------
     def write(self, df: DataFrame, table: str, run_id: int) -> None:
@@ -218,10 +239,11 @@ def load_star_run(
     staged = spark.read.parquet(store.path("staging", run_id))
     typed = S.records_of(staged)
 
+    starts = {name: store.max_id(name, committed) for name in NUMBERED_TABLES}
     for spec in S.CHILDREN:
-        start = store.max_id(spec.name, committed)
-        store.write(S.child_rows(typed, spec, start), spec.name, run_id)
-    store.write(S.archive_rows(typed, store.max_id("archive", committed)), "archive", run_id)
+        store.write(S.child_rows(typed, spec, starts[spec.name]), spec.name, run_id)
+    store.write(S.archive_rows(typed, starts["archive"]), "archive", run_id)
+    store.write_id_marks(NUMBERED_TABLES, run_id, starts)
     store.write(R.quarantine(staged), "quarantine", run_id)
 
     new = S.master_candidates(typed).withColumn("bucket", bucket_of(F.col("cig"), store.master_buckets))
