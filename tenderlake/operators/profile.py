@@ -81,8 +81,12 @@ def normalized_entries(recs: DataFrame) -> DataFrame:
 
 
 def normalize_field_names(recs: DataFrame) -> DataFrame:
+    """Entries with each value as compact JSON text: strings quoted, other values as
+    written (object keys and number spelling kept), JSON null as 'null'."""
     e = normalized_entries(recs)
-    return e.select("line_id", "field", "original", F.to_json("value").alias("value_json"))
+    value = F.col("value")
+    written = F.when(C.is_string(value) | F.is_variant_null(value), F.to_json(value)).otherwise(F.col("text"))
+    return e.select("line_id", "field", "original", written.alias("value_json"))
 
 
 def sample_per_file(recs: DataFrame, n: int = SAMPLE_ROWS_PER_FILE) -> DataFrame:
