@@ -104,3 +104,11 @@ def tag_lineage(recs: DataFrame, files: DataFrame, run_epoch: int) -> DataFrame:
         "file_index",
         F.concat(F.lit(str(int(run_epoch))), F.lit("_"), F.col("file_index").cast("string")).alias("batch_id"),
     )
+
+
+def quarantine_summary(bad: DataFrame) -> DataFrame:
+    """Bad lines counted per file and reason, with the first such line, to spot broken
+    publishers before a load (a partial aggregate over the quarantine)."""
+    return bad.groupBy("file_path", "reason").agg(
+        F.count(F.lit(1)).alias("lines"), F.min("line_no").alias("first_line_no")
+    )

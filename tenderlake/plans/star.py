@@ -120,6 +120,10 @@ def quarantine_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.quarantine(classified(spark, tables_dir))
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.quarantine_summary(R.quarantine(classified(spark, tables_dir)))
+
+
 def route_by_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return typed(spark, tables_dir).select("line_id", "kind", "target")
 

@@ -101,3 +101,9 @@ def test_child_ids_follow_arrival_order(spark):
     typed = S.typed_records(R.classify_lines(lines))
     rows = S.child_rows(typed, S.BIDDERS, start=F.lit(7)).orderBy("id").collect()
     assert [(r["id"], r["cig"]) for r in rows] == [(8, "A"), (9, "A"), (10, "B"), (11, "C")]
+
+
+def test_quarantine_summary_counts_per_file_and_reason(spark):
+    lines = lines_frame(spark, {"a/bandi_1.json": ['{"cig": "A"}', "[1]", "{x", "", '"s"', "{y"], "b/bandi_2.json": ['{"cig": "B"}']})
+    got = {(r["file_path"], r["reason"]): (r["lines"], r["first_line_no"]) for r in R.quarantine_summary(R.quarantine_lines(lines)).collect()}
+    assert got == {("a/bandi_1.json", "not_object"): (2, 2), ("a/bandi_1.json", "invalid_json"): (2, 3)}
