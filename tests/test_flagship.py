@@ -154,3 +154,15 @@ def test_master_and_search_match_brute_force(spark, data_root, folder):
     }
     assert len(rows) == len(got_search)
     assert got_search == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_records_and_bad_lines_cover_every_non_blank_line(spark, data_root, folder):
+    tables_dir = os.path.join(data_root, folder)
+    rows = pq.read_table(os.path.join(tables_dir, "feed_lines.parquet"), columns=["file_path", "line"]).to_pylist()
+    non_blank = sum(1 for r in rows if r["file_path"].endswith(".json") and strip(r["line"]))
+    records = star.parse_json_lines(spark, tables_dir).count()
+    bad = star.quarantine_lines(spark, tables_dir).count()
+    assert records + bad == non_blank
+    summary = star.quarantine_summary(spark, tables_dir).agg({"lines": "sum"}).first()[0] or 0
+    assert summary == bad
