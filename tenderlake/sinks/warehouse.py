@@ -103,11 +103,11 @@ class StarStore:
             return None
         return df.filter(F.col("run_id").isin(runs)).drop("run_id")
 
-    def master(self, runs: Sequence[int] | None = None) -> DataFrame | None:
-        """The master as of the given committed runs: each key bucket from the latest
-        of those runs that rewrote it (partition-pruned to exactly those folders)."""
+    def bucketed(self, table: str, runs: Sequence[int] | None = None) -> DataFrame | None:
+        """A key-bucketed table as of the given committed runs: each bucket from the
+        latest of those runs that rewrote it (partition-pruned to those folders)."""
         runs = self.committed_runs() if runs is None else list(runs)
-        index = self._read("master_index")
+        index = self._read(f"{table}_index")
         if index is None or not runs:
             return None
         latest = (
@@ -122,23 +122,26 @@ class StarStore:
         for run_id, buckets in by_run.items():
             part = (F.col("run_id") == run_id) & F.col("bucket").isin(buckets)
             wanted = part if wanted is None else (wanted | part)
-        return self.spark.read.parquet(self.path("master")).filter(wanted).drop("run_id")
+        return self.spark.read.parquet(self.path(table)).filter(wanted).drop("run_id")
 
-    def write_master(self, merged: DataFrame, touched: list[int], run_id: int) -> None:
-        """Write the merged rows of the touched buckets, one file group per bucket,
-        then the list of buckets this run rewrote."""
+    def write_bucketed(self, table: str, merged: DataFrame, touched: list[int], run_id: int) -> None:
+        """Write the rows of the touched buckets, one file group per bucket, then the
+        list of buckets this run rewrote."""
         (
             merged.withColumn("bucket", bucket_of(F.col("cig"), self.master_buckets))
             .repartition("bucket")
             .sortWithinPartitions("cig")
             .write.mode("overwrite")
             .partitionBy("bucket")
-            .parquet(self.path("master", run_id))
+            .parquet(self.path(table, run_id))
         )
         self.spark.createDataFrame([(b,) for b in touched], "bucket int").coalesce(1).write.mode("overwrite").parquet(
-            self.path("master_index", run_id)
+            self.path(f"{table}_index", run_id)
         )
 
+    def master(self, runs: Sequence[int] | None = None) -> DataFrame | None:
+        return self.bucketed("master", runs)
+
     def max_id(self, name: str, runs: Sequence[int]) -> int:
         """Largest id of a table over the given runs, from the per-run id marks (one
         small row per table and run), so a new run never scans the stored rows."""
@@ -252,7 +255,7 @@ def load_star_run(
     if stored is not None:
         stored = stored.filter(F.col("bucket").isin(touched))
     rows = new if stored is None else stored.select(*new.columns).unionByName(new)
-    store.write_master(S.merge_last_wins(rows), touched, run_id)
+    store.write_bucketed("master", S.merge_last_wins(rows), touched, run_id)
 
     if stop_before_ledger:
         return run_id
