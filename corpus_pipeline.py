@@ -1,7 +1,9 @@
 """Cleans a document table for language-model training, stage by stage.
 
 Each stage takes (spark, docs, tables_dir) and works on all documents that the stage
-before it kept.  All but the last return the columns of ``documents``.
+before it kept.  All but the last return the columns of ``documents``.  Rows that share
+an id are one document to the stages that drop documents, and stay or go together; a row
+without an id is judged by its language alone.
 """
 
 from __future__ import annotations
@@ -34,8 +36,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near-copies."""
     groups = simhash.near_duplicates(docs.select("doc_id", "text"))
-    first = stage(groups.filter("doc_id = component_id").select("doc_id").distinct(), "first-documents")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    copies = stage(groups.filter("doc_id > component_id").select("doc_id").distinct(), "copies")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
