@@ -9,6 +9,7 @@ from __future__ import annotations
 import operator
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,18 +24,18 @@ BUCKETS, DIM, LABELS = 1 << 16, 16, 2
 #: Stands for "the same word again": a word pair that must not depend on the word.
 AGAIN = b" again"
 #: Words known at a time while scoring.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 500_000
 
 
 def word_features(word: bytes) -> list[int]:
-    """Buckets of the word itself and of its runs of three and four bytes, ends marked.
+    """Buckets of the word itself and of its runs of three bytes, ends marked.
 
     Words of more than 64 bytes give the runs of their first and last 32 and a bucket for the
     whole, so that one endless word can't fill the memory."""
     found = [zlib.crc32(word) % BUCKETS]
     for part in (word,) if len(word) <= 64 else (word[:32], word[-32:]):
         marked = b"<" + part + b">"
-        found += [zlib.crc32(marked[i : i + n], n) % BUCKETS for n in (3, 4) for i in range(len(marked) - n + 1)]
+        found += [zlib.crc32(marked[i : i + 3], 3) % BUCKETS for i in range(len(marked) - 2)]
     return found
 
 
@@ -102,10 +103,13 @@ class Scorer:
         if len(self.number) + len(new) > CACHED_WORDS:
             self._forget()
             new = list(set(found))
-        for w in new:
-            i = self.number[w] = len(self.number)
-            features = word_features(w)
-            self.weight[i], self.count[i] = self.bucket_weight[features].sum(), len(features)
+        if new:
+            first, features = len(self.number), list(map(word_features, new))
+            self.number.update(zip(new, range(first, first + len(new))))
+            sizes = np.fromiter(map(len, features), np.int64, len(new))
+            weights = self.bucket_weight[np.fromiter(chain.from_iterable(features), np.int64, sizes.sum())]
+            self.weight[first : first + len(new)] = np.add.reduceat(weights, np.cumsum(sizes) - sizes)
+            self.count[first : first + len(new)] = sizes
         return np.fromiter(map(self.number.__getitem__, found), np.int64, len(found))
 
     def score(self, text: bytes | None) -> float:

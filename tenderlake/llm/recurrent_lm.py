@@ -21,8 +21,9 @@ from tenderlake.llm.batches import groups, id_and_bytes, slices
 from tenderlake.llm.common import ascii_lower
 from tenderlake.plans.context import stage
 
-HIDDEN, CLASSES, MODEL_WORDS, KNOWN_WORDS = 32, 64, 4096, 65_536
-WINDOW = 32  # steps that errors are carried back, and that are scored together
+HIDDEN, CLASSES, MODEL_WORDS, KNOWN_WORDS = 32, 48, 2048, 65_536
+MOST = 2.0  # bound of the output weights, which keeps exp() of their sums finite
+WINDOW = 32  # steps that errors are carried back
 OUTSIDE, END = 0, 1  # numbers of any word that isn't modelled, and of the end of a text
 GAP = r"[\x20\x09-\x0D]+"
 
@@ -75,9 +76,13 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _softmax(x: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log-probability of column ``at`` of each row of ``x``, and the rows' sums of exp(x), which
+    takes the place of ``x``."""
+    chosen = x[np.arange(len(x)), at]
+    p = np.exp(x, out=x)
+    total = p.sum(axis=1)
+    return chosen - np.log(total), total
 
 
 class RecurrentModel:
@@ -105,13 +110,13 @@ class RecurrentModel:
     def log_p(self, h: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Natural log-probability of each token after the state in the same row of ``h``."""
         at = self.classes[tokens]
-        out = _log_softmax(h @ self.p["class"] + self.p["class_bias"])[np.arange(len(at)), at]
+        out, _ = _softmax(h @ self.p["class"] + self.p["class_bias"], at)
         order = np.argsort(at, kind="stable")
         for rows in np.split(order, np.flatnonzero(np.diff(at[order])) + 1) if len(order) else []:
             members = self.members[np.searchsorted(self._starts, at[rows[0]])]
             if len(members) > 1:
-                inner = _log_softmax(h[rows] @ self.p["word"][members].T + self.p["word_bias"][members])
-                out[rows] += inner[np.arange(len(rows)), np.searchsorted(members, tokens[rows])]
+                scores = h[rows] @ self.p["word"][members].T + self.p["word_bias"][members]
+                out[rows] += _softmax(scores, np.searchsorted(members, tokens[rows]))[0]
         return out
 
     @property
@@ -131,9 +136,10 @@ class RecurrentModel:
         g = {k: np.zeros_like(v) for k, v in self.p.items()}
         flat, goal, n = states.reshape(-1, HIDDEN), tokens.ravel(), tokens.size
         at = self.classes[goal]
-        logs = _log_softmax(flat @ self.p["class"] + self.p["class_bias"])
-        loss = -logs[np.arange(n), at].sum()
-        error = np.exp(logs)
+        error = flat @ self.p["class"] + self.p["class_bias"]
+        logs, sums = _softmax(error, at)
+        loss = -logs.sum()
+        error /= sums[:, None]
         error[np.arange(n), at] -= 1
         g["class"], g["class_bias"] = flat.T @ error, error.sum(axis=0)
         d_state = error @ self.p["class"].T
@@ -141,10 +147,11 @@ class RecurrentModel:
             rows = np.flatnonzero(at == c)
             if len(members) > 1 and len(rows):
                 weights = self.p["word"][members]
-                logs = _log_softmax(flat[rows] @ weights.T + self.p["word_bias"][members])
+                error = flat[rows] @ weights.T + self.p["word_bias"][members]
                 place = np.searchsorted(members, goal[rows])
-                loss -= logs[np.arange(len(rows)), place].sum()
-                error = np.exp(logs)
+                logs, sums = _softmax(error, place)
+                loss -= logs.sum()
+                error /= sums[:, None]
                 error[np.arange(len(rows)), place] -= 1
                 g["word"][members], g["word_bias"][members] = error.T @ flat[rows], error.sum(axis=0)
                 d_state[rows] += error @ weights
@@ -177,6 +184,7 @@ class RecurrentModel:
                     m[k] += 0.1 * (g[k] - m[k])
                     v[k] += 0.01 * (g[k] * g[k] - v[k])
                     self.p[k] -= rate * (m[k] / (1 - 0.9**n)) / (np.sqrt(v[k] / (1 - 0.99**n)) + 1e-6)
+                    np.clip(self.p[k], -MOST, MOST, out=self.p[k])
         return losses
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
@@ -192,7 +200,7 @@ class RecurrentModel:
         def settle() -> None:
             if held:
                 states, tokens, owner = (np.concatenate(x) for x in zip(*held, strict=True))
-                np.add.at(total, owner, self.log_p(states, tokens))
+                total[:] += np.bincount(owner, self.log_p(states, tokens), len(total))
                 held.clear()
 
         size = 0
@@ -224,7 +232,7 @@ class LanguageModel:
 
 
 def train(
-    docs: DataFrame, text_col: str = "text", max_docs: int = 4_000, streams: int = 64, epochs: int = 3, rate: float = 0.01
+    docs: DataFrame, text_col: str = "text", max_docs: int = 4_000, streams: int = 128, epochs: int = 2, rate: float = 0.01
 ) -> LanguageModel:
     """Learn from ``docs``.  Words are counted over all texts; the recurrent weights are fitted in
     one task on about ``max_docs`` whole texts chosen by hash.  An empty table teaches nothing,
@@ -274,7 +282,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
 
         words, recurrent = shared.value
         for batch in batches:
-            for ids, texts in groups(batch):
+            for ids, texts in groups(batch, 32 << 20):
                 tokens, rest = zip(*map(words.tokens, texts), strict=True)
                 base = np.array([words.log_base[t].sum() for t in tokens])
                 inside = [_modelled(t, words) for t in tokens]
