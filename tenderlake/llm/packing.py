@@ -93,10 +93,10 @@ class SumOfSquares:
             self._place(fullest, (doc, start, ids[4 * start : 4 * (start + part)]))
             start += part
         if left := n - start:
-            filled = self.levels[left:].copy()  # windows at the level that the item would make, by the level before
-            filled[-1] = -1  # a full window is closed, not counted
-            growth = 2 * (filled - self.levels[: self.size + 1 - left]) + 2
-            growth[self.levels[: len(growth)] == 0] = np.iinfo(np.int64).max
+            before = self.levels[: self.size + 1 - left]
+            growth = 2 * (self.levels[left:] - before) + 2  # one window less at a level, one more at the next
+            growth[-1] = 1 - 2 * before[-1]  # a full window is closed, not counted
+            growth[before == 0] = np.iinfo(np.int64).max
             growth[0] = 2 * self.levels[left] + 1
             best = len(growth) - 1 - int(np.argmin(growth[::-1]))
             self._place(best, (doc, start, ids[4 * start :]))
