@@ -73,7 +73,8 @@ def to_double(v: Column) -> Column:
 
 def to_int(v: Column) -> Column:
     """Through double, truncated toward zero; NULL when not a number or out of range."""
-    return to_double(v).try_cast("bigint")
+    number = to_double(v)
+    return F.when((number >= -(2.0**63)) & (number < 2.0**63), number.cast("bigint"))
 
 
 def to_boolean(v: Column) -> Column:

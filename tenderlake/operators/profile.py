@@ -162,14 +162,18 @@ def base_column_name(field: Column) -> Column:
     return F.when(F.length(kept) > MAX_NAME_CHARS, short).otherwise(kept)
 
 
+KEY_COLUMN = "cig"
+
+
 def unique_names(bases: Iterable[tuple[str, str]], reserved: Iterable[str] = LINEAGE_COLUMNS) -> list[tuple[str, str]]:
     """Give each (field, base name), in order, the base name or the base plus the
-    smallest suffix 1, 2, ... not yet taken.  Works on per-field metadata."""
-    taken = set(reserved)
+    smallest suffix 1, 2, ... not yet taken.  The key column's name is the key field's own.
+    Works on per-field metadata."""
+    taken = {*reserved, KEY_COLUMN}
     out = []
     for field, base in bases:
         name, k = base, 0
-        while name in taken:
+        while name in taken and field != KEY_COLUMN:
             k += 1
             name = f"{base}{k}"
         taken.add(name)

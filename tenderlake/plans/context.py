@@ -12,12 +12,24 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def input_state(spark: SparkSession, tables_dir: str) -> str:
+    """Changes whenever a file of the tables folder is added, removed or written anew, so that
+    results kept for one state of the input are never taken for another."""
+    files = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(tables_dir)
+        .select("path", "length", "modificationTime")
+    )
+    seen = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return f"{tables_dir}:{seen[0]}:{seen[1]}"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up locally when unset."""
     conf = spark.conf.get("spark.checkpoint.dir", None)
@@ -27,6 +39,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="tenderlake-")
     sc.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)

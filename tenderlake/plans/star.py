@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tenderlake.operators import ledger as L
 from tenderlake.operators import records as R
 from tenderlake.operators import star as S
-from tenderlake.plans.context import new_folder, read_table
+from tenderlake.plans.context import input_state, new_folder, read_table
 from tenderlake.sinks import warehouse as W
 from tenderlake.sources.feed import lines_from_table, scan_json_tree as _scan_json_tree
 
@@ -73,7 +73,7 @@ _STAGED: dict[tuple[str, str, str], str] = {}
 def _staged(spark: SparkSession, tables_dir: str, label: str, build) -> DataFrame:
     """Write ``build()`` once per session and input folder to the shared folder and
     read it back: the feed is parsed once, and later jobs read pruned columns."""
-    key = (spark.sparkContext.applicationId, tables_dir, label)
+    key = (spark.sparkContext.applicationId, input_state(spark, tables_dir), label)
     with _LOCK:
         path = _STAGED.get(key)
         if path is None:
@@ -237,7 +237,7 @@ _STORES: dict[tuple[str, str, str], str] = {}
 
 def _memo_store(spark: SparkSession, tables_dir: str, label: str, build) -> W.StarStore:
     """Build a store once per session, input folder and scenario."""
-    key = (spark.sparkContext.applicationId, tables_dir, label)
+    key = (spark.sparkContext.applicationId, input_state(spark, tables_dir), label)
     with _LOCK:
         root = _STORES.get(key)
         if root is None:
@@ -257,10 +257,15 @@ def full_store(spark: SparkSession, tables_dir: str) -> W.StarStore:
     )
 
 
+#: The run that holds what an earlier ledger records; a later one exists only if files were pending.
+HISTORY_RUN = 1
+
+
 def _load_history(store: W.StarStore, lines: DataFrame, ledger: DataFrame) -> None:
     """Run 1: the files the given ledger records as completed, with that ledger as history."""
     done = L.completed_paths(ledger).join(R.scan_files(lines), "file_path", "left_semi")
-    W.load_star_run(store, lines, files=done, ledger_rows=ledger)
+    if W.load_star_run(store, lines, files=done, ledger_rows=ledger) is None:
+        W.seed_ledger(store, ledger, HISTORY_RUN)
 
 
 def incremental_store(spark: SparkSession, tables_dir: str) -> W.StarStore:
@@ -283,9 +288,9 @@ def star_import(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def star_incremental_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    store = incremental_store(spark, tables_dir)
-    last = max(store.committed_runs())
-    return store.ledger().filter(F.col("run_id") == last).select("file_path", "record_count", "bad_lines")
+    """One row per file that the second run loads; none when nothing was pending."""
+    ledger = incremental_store(spark, tables_dir).ledger()
+    return ledger.filter(F.col("run_id") > HISTORY_RUN).select("file_path", "record_count", "bad_lines")
 
 
 def surrogate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -308,10 +313,11 @@ def resume_interrupted_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     store = _memo_store(spark, tables_dir, "star-resume", build)
     runs = store.committed_runs()
-    last = max(runs)
+    last = max([r for r in runs if r > HISTORY_RUN], default=None)
     counts = [store.master(runs).select(F.lit("master").alias("table_name"), F.count(F.lit(1)).alias("rows"))]
     for name in ("notices", "awards", "bidders", "amendments", "archive"):
         t = store.table(name, [last])
+        t = spark.range(0) if t is None else t
         counts.append(t.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows"))
     new_ledger = store.ledger().filter(F.col("run_id") == last)
     counts.append(new_ledger.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("ledger_new").alias("table_name"), "rows"))

@@ -16,8 +16,8 @@ from tenderlake.operators import ledger as L
 from tenderlake.operators import profile as PR
 from tenderlake.operators import records as R
 from tenderlake.operators import wide as WD
-from tenderlake.plans.context import new_folder
-from tenderlake.plans.star import _staged, classified, feed, load_ledger, parsed_records
+from tenderlake.plans.context import input_state, new_folder
+from tenderlake.plans.star import HISTORY_RUN, _staged, classified, feed, load_ledger, parsed_records
 from tenderlake.sinks import widestore as WS
 
 
@@ -154,7 +154,7 @@ _LOCK = threading.Lock()
 
 
 def _memo(spark: SparkSession, tables_dir: str, label: str, build) -> WS.WideStore:
-    key = (spark.sparkContext.applicationId, tables_dir, label)
+    key = (spark.sparkContext.applicationId, input_state(spark, tables_dir), label)
     with _LOCK:
         root = _STORES.get(key)
         if root is None:
@@ -200,11 +200,15 @@ def wide_incremental_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     def build(store: WS.WideStore) -> None:
         lines, ledger = feed(spark, tables_dir), load_ledger(spark, tables_dir)
         done = L.completed_paths(ledger).join(R.scan_files(lines), "file_path", "left_semi")
-        WS.load_wide_run(store, lines, files=done, ledger_rows=ledger)
+        if WS.load_wide_run(store, lines, files=done, ledger_rows=ledger) is None:
+            WS.seed_ledger(store, ledger, HISTORY_RUN)
         WS.load_wide_run(store, lines)
 
     store = _memo(spark, tables_dir, "wide-incremental", build)
-    runs = store.committed_runs()
+    # nothing is added when no file was pending after the history was loaded
+    runs = [r for r in store.committed_runs() if r > HISTORY_RUN]
+    if not runs:
+        return _keyed(spark, tables_dir).select("cig", "file_path", "line_no").limit(0)
     added = store.wide([max(runs)]).select("cig")
     keyed = _keyed(spark, tables_dir)
     firsts = WD.first_per_key(keyed.join(added, "cig", "left_semi").join(store.ledger().filter(F.col("run_id") == max(runs)).select("file_path"), "file_path", "left_semi"))

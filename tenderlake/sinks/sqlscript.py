@@ -17,20 +17,23 @@ from pyspark.sql import functions as F
 
 from tenderlake.functions.text import sql_number_literal, sql_text_literal
 
-# Table definitions of the script, in the order they are created (MySQL dialect).
+# Table definitions of the script, in the order they are created (MySQL dialect).  Keys are
+# compared byte by byte without padding, as keys that differ in case or spaces are different.
 PREAMBLE = [
     "SET NAMES utf8mb4;",
-    "CREATE TABLE IF NOT EXISTS cig (cig VARCHAR(64) PRIMARY KEY, oggetto TEXT, importo DOUBLE, "
+    # A child may come before its master row, which stands where its last record does.
+    "SET FOREIGN_KEY_CHECKS = 0;",
+    "CREATE TABLE IF NOT EXISTS cig (cig VARCHAR(64) COLLATE utf8mb4_0900_bin PRIMARY KEY, oggetto TEXT, importo DOUBLE, "
     "data_pubblicazione TEXT, data_scadenza TEXT, stato TEXT, created_at TIMESTAMP DEFAULT CURRENT_TIMESTAMP);",
-    "CREATE TABLE IF NOT EXISTS bandi (id INT AUTO_INCREMENT PRIMARY KEY, cig VARCHAR(64), tipo_bando TEXT, "
+    "CREATE TABLE IF NOT EXISTS bandi (id INT AUTO_INCREMENT PRIMARY KEY, cig VARCHAR(64) COLLATE utf8mb4_0900_bin, tipo_bando TEXT, "
     "modalita_realizzazione TEXT, tipo_scelta_contraente TEXT, FOREIGN KEY (cig) REFERENCES cig(cig));",
-    "CREATE TABLE IF NOT EXISTS aggiudicazioni (id INT AUTO_INCREMENT PRIMARY KEY, cig VARCHAR(64), "
+    "CREATE TABLE IF NOT EXISTS aggiudicazioni (id INT AUTO_INCREMENT PRIMARY KEY, cig VARCHAR(64) COLLATE utf8mb4_0900_bin, "
     "importo_aggiudicazione DOUBLE, data_aggiudicazione TEXT, FOREIGN KEY (cig) REFERENCES cig(cig));",
-    "CREATE TABLE IF NOT EXISTS partecipanti (id INT AUTO_INCREMENT PRIMARY KEY, cig VARCHAR(64), codice_fiscale TEXT, "
+    "CREATE TABLE IF NOT EXISTS partecipanti (id INT AUTO_INCREMENT PRIMARY KEY, cig VARCHAR(64) COLLATE utf8mb4_0900_bin, codice_fiscale TEXT, "
     "ragione_sociale TEXT, importo_offerto DOUBLE, FOREIGN KEY (cig) REFERENCES cig(cig));",
-    "CREATE TABLE IF NOT EXISTS varianti (id INT AUTO_INCREMENT PRIMARY KEY, cig VARCHAR(64), importo_variante DOUBLE, "
+    "CREATE TABLE IF NOT EXISTS varianti (id INT AUTO_INCREMENT PRIMARY KEY, cig VARCHAR(64) COLLATE utf8mb4_0900_bin, importo_variante DOUBLE, "
     "data_variante TEXT, FOREIGN KEY (cig) REFERENCES cig(cig));",
-    "CREATE TABLE IF NOT EXISTS raw_import (id INT AUTO_INCREMENT PRIMARY KEY, cig VARCHAR(64), raw_json LONGTEXT, "
+    "CREATE TABLE IF NOT EXISTS raw_import (id INT AUTO_INCREMENT PRIMARY KEY, cig VARCHAR(64) COLLATE utf8mb4_0900_bin, raw_json LONGTEXT, "
     "source_file TEXT);",
 ]
 
@@ -104,7 +107,7 @@ def statements(rows: DataFrame, rows_per_statement: int) -> DataFrame:
 
 
 def write_script(spark, stmts: DataFrame, folder: str, files: int) -> None:
-    """Preamble file, then statement files numbered in script order."""
+    """Preamble file, statement files numbered in script order, and a file that ends the script."""
     spark.createDataFrame([(line,) for line in PREAMBLE], "value string").coalesce(1).write.mode("overwrite").text(
         f"{folder}/0_schema"
     )
@@ -116,3 +119,6 @@ def write_script(spark, stmts: DataFrame, folder: str, files: int) -> None:
         .write.mode("overwrite")
         .text(f"{folder}/1_inserts")
     )
+    spark.createDataFrame([("SET FOREIGN_KEY_CHECKS = 1;",)], "value string").coalesce(1).write.mode("overwrite").text(
+        f"{folder}/2_end"
+    )

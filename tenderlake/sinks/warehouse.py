@@ -50,6 +50,8 @@ LEDGER_SCHEMA = T.StructType(
 )
 
 
+MASTER_SCHEMA = "cig string, oggetto string, importo double, data_pubblicazione string, data_scadenza string, stato string"
+
 # Key buckets of the master table.
 MASTER_BUCKETS = 256
 
@@ -73,7 +75,9 @@ class StarStore:
     def _read(self, table: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.path(table))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
             return None
 
     # -- ledger -----------------------------------------------------------------
@@ -139,8 +143,10 @@ class StarStore:
             self.path(f"{table}_index", run_id)
         )
 
-    def master(self, runs: Sequence[int] | None = None) -> DataFrame | None:
-        return self.bucketed("master", runs)
+    def master(self, runs: Sequence[int] | None = None) -> DataFrame:
+        """The master as of the given runs; without rows when no record had a key yet."""
+        stored = self.bucketed("master", runs)
+        return self.spark.createDataFrame([], MASTER_SCHEMA) if stored is None else stored
 
     def max_id(self, name: str, runs: Sequence[int]) -> int:
         """Largest id of a table over the given runs, from the per-run id marks (one
@@ -251,7 +257,7 @@ def load_star_run(
 
     new = S.master_candidates(typed).withColumn("bucket", bucket_of(F.col("cig"), store.master_buckets))
     touched = sorted(int(r[0]) for r in new.select("bucket").distinct().collect())
-    stored = store.master(committed)
+    stored = store.bucketed("master", committed)
     if stored is not None:
         stored = stored.filter(F.col("bucket").isin(touched))
     rows = new if stored is None else stored.select(*new.columns).unionByName(new)
@@ -299,9 +305,7 @@ def read_star_tables(store: StarStore) -> dict[str, DataFrame]:
     """The committed fixed-schema tables (master without its merge bookkeeping)."""
     runs = store.committed_runs()
     out = {}
-    m = store.master(runs)
-    if m is not None:
-        out["master"] = m.select(*S.MASTER_COLUMNS)
+    out["master"] = store.master(runs).select(*S.MASTER_COLUMNS)
     for name in APPEND_TABLES:
         t = store.table(name, runs)
         if t is not None:

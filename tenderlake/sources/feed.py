@@ -65,7 +65,7 @@ def number_scanned_lines(raw: DataFrame, root: str) -> DataFrame:
     files = raw.groupBy("_abs").agg(F.min("arrival_ts").alias("_ts"))
     files = files.withColumn("_ord", F.row_number().over(Window.orderBy("_ts", "_abs")))
     root_part = _path_part(root).rstrip("/") + "/"
-    decoded = F.try_url_decode(F.col("_abs"))
+    decoded = F.try_url_decode(F.replace(F.col("_abs"), F.lit("+"), F.lit("%2B")))
     rel = F.expr(f"substr(url_decode_rel, instr(url_decode_rel, '{_sql_quote(root_part)}') + {len(root_part)})")
     line_no = F.col("_off") + F.col("_pos") - F.col("_first") + 1
     return (
