@@ -21,7 +21,7 @@ from tenderlake.llm.batches import groups, id_and_bytes, slices
 from tenderlake.llm.common import ascii_lower
 from tenderlake.plans.context import stage
 
-HIDDEN, CLASSES, MODEL_WORDS, KNOWN_WORDS = 32, 48, 2048, 65_536
+HIDDEN, CLASSES, MODEL_WORDS, KNOWN_WORDS = 32, 48, 2048, 131_072
 MOST = 2.0  # bound of the output weights, which keeps exp() of their sums finite
 WINDOW = 32  # steps that errors are carried back
 OUTSIDE, END = 0, 1  # numbers of any word that isn't modelled, and of the end of a text
@@ -232,7 +232,7 @@ class LanguageModel:
 
 
 def train(
-    docs: DataFrame, text_col: str = "text", max_docs: int = 4_000, streams: int = 128, epochs: int = 2, rate: float = 0.01
+    docs: DataFrame, text_col: str = "text", max_docs: int = 2_500, streams: int = 128, epochs: int = 2, rate: float = 0.01
 ) -> LanguageModel:
     """Learn from ``docs``.  Words are counted over all texts; the recurrent weights are fitted in
     one task on about ``max_docs`` whole texts chosen by hash.  An empty table teaches nothing,
