@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,8 @@ from pyspark.sql import types as T
 
 from tenderlake.llm.batches import groups, id_and_bytes, slices
 
-#: Words longer than this, and all words once so many are known, are tokenised anew each time.
-CACHED_CHARS, CACHED_WORDS = 64, 400_000
+#: Words longer than this, and new words once so many are known, are tokenised anew each time.
+CACHED_CHARS, CACHED_WORDS = 64, 1_500_000
 Piece = tuple[int, int, bytes]  # document, start, ids as little-endian unsigned 32-bit numbers
 
 
@@ -33,7 +34,7 @@ class WordTokenizer:
 
     def _learn(self, words: set[bytes]) -> dict[bytes, bytes]:
         new = list(words)
-        found = self.tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
+        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)
         return {w: np.array(x.ids, "<u4").tobytes() for w, x in zip(new, found, strict=True)}
 
     def encode(self, text: bytes | None) -> bytes:
@@ -42,17 +43,21 @@ class WordTokenizer:
             words = part.split()
             missing = set(words).difference(self.known)
             if missing:
-                if len(self.known) + len(missing) > CACHED_WORDS:
-                    self.known = {}
-                    missing = set(words)
                 learnt = self._learn(missing)
-                self.known.update((w, ids) for w, ids in learnt.items() if len(w) <= CACHED_CHARS)
-                out += [self.known.get(w) or learnt.get(w, b"") for w in words]
+                out += [learnt[w] if w in learnt else self.known[w] for w in words]
+                if len(self.known) < CACHED_WORDS:
+                    self.known.update((w, ids) for w, ids in learnt.items() if len(w) <= CACHED_CHARS)
             else:
                 out += map(self.known.__getitem__, words)
         return b"".join(out)
 
 
+@lru_cache(maxsize=1)
+def shared_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer per worker process, so that words learnt for one partition serve the next."""
+    return WordTokenizer(definition)
+
+
 class SumOfSquares:
     """Online packing that keeps the numbers of partly filled windows per fill level even.
 
@@ -151,7 +156,7 @@ def pack_documents(
         for c in ("start", "length", "ids", "doc_tokens", "sequence_id", "offset")])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(definition.value)
+        tokenizer = shared_tokenizer(definition.value)
         next_id = TaskContext.get().partitionId() << 40
         rows: list[tuple] = []
         docs_of: dict[int, tuple] = {}  # id, tokens and pieces still to come, by running number
