@@ -312,11 +312,10 @@ def resume_interrupted_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         W.load_star_run(store, lines)
 
     store = _memo_store(spark, tables_dir, "star-resume", build)
-    runs = store.committed_runs()
-    last = max([r for r in runs if r > HISTORY_RUN], default=None)
-    counts = [store.master(runs).select(F.lit("master").alias("table_name"), F.count(F.lit(1)).alias("rows"))]
+    last = HISTORY_RUN + 1  # has no rows if no file was pending
+    counts = [store.master().select(F.lit("master").alias("table_name"), F.count(F.lit(1)).alias("rows"))]
     for name in ("notices", "awards", "bidders", "amendments", "archive"):
-        t = store.table(name, [last])
+        t = store.table(name, first=last)
         t = spark.range(0) if t is None else t
         counts.append(t.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows"))
     new_ledger = store.ledger().filter(F.col("run_id") == last)

@@ -115,7 +115,7 @@ def coerce_int(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coerce_string(spark: SparkSession, tables_dir: str) -> DataFrame:
     e, prof = _keyed_entries(spark, tables_dir)
-    return WD.per_field_values(e, prof.filter(F.col("field") != "cig"), "VARCHAR")
+    return WD.per_field_values(e, prof, "VARCHAR")
 
 
 def coerce_boolean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,7 +129,9 @@ def rejected_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def project_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fields = PR.collect_fields(_profile(spark, tables_dir))
+    """Cleaned values of every keyed record, typed by the vote of all records."""
+    entries = PR.normalized_entries(_records(spark, tables_dir))
+    fields = PR.collect_fields(_staged(spark, tables_dir, "whole-profile", lambda: PR.profile(spark, entries)))
     return WD.project_wide(_keyed(spark, tables_dir), fields)
 
 
@@ -205,11 +207,10 @@ def wide_incremental_run(spark: SparkSession, tables_dir: str) -> DataFrame:
         WS.load_wide_run(store, lines)
 
     store = _memo(spark, tables_dir, "wide-incremental", build)
-    # nothing is added when no file was pending after the history was loaded
-    runs = [r for r in store.committed_runs() if r > HISTORY_RUN]
-    if not runs:
-        return _keyed(spark, tables_dir).select("cig", "file_path", "line_no").limit(0)
-    added = store.wide([max(runs)]).select("cig")
+    added = store.rows("wide", first=HISTORY_RUN + 1)
     keyed = _keyed(spark, tables_dir)
-    firsts = WD.first_per_key(keyed.join(added, "cig", "left_semi").join(store.ledger().filter(F.col("run_id") == max(runs)).select("file_path"), "file_path", "left_semi"))
-    return firsts.select("cig", "file_path", "line_no")
+    if added is None:
+        return keyed.select("cig", "file_path", "line_no").limit(0)
+    loaded = store.ledger().filter(F.col("run_id") > HISTORY_RUN).select("file_path")
+    new = keyed.join(added.select("cig"), "cig", "left_semi").join(loaded, "file_path", "left_semi")
+    return WD.first_per_key(new).select("cig", "file_path", "line_no")

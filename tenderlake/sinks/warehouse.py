@@ -3,27 +3,32 @@
 Layout under one root folder::
 
     staging/run_id=N/      typed records of run N (parsed once, read by every table)
-    notices/run_id=N/ ...  child tables, archive and quarantine: rows appended by run N
-    master/run_id=N/bucket=B/  master rows of the key buckets run N touched, sorted by cig
-    master_index/run_id=N/ the buckets run N rewrote
+    master/run_id=N/       the last row per key among run N's records
+    notices/run_id=N/ ...  child tables, archive and quarantine: rows added by run N
     id_marks/run_id=N/     largest id per numbered table after run N
     ledger/run_id=N/       one row per file of run N, written last
-
-The master is split into key buckets (a hash of ``cig``); a run rewrites only the
-buckets its records touch, and a reader takes each bucket from the latest committed
-run that wrote it.  A run is visible only once its ledger rows exist, so a run stopped before its ledger
-write leaves nothing visible, and retrying it overwrites the same ``run_id=N``
-folders.  Every write is a whole Spark job committed by the output committer, so a
-lost executor only re-runs tasks.  One writer per store is assumed.
+    compacted-K-*/<table>/ runs 1 to K in few files clustered by key, and the runs since
+    compactions/run_id=K/  names that folder; written last by a compaction
+
+A run only adds files, so what it writes depends on its own records and not on the
+store's size.  Readers of the master take each key's row from the latest run that has
+one; :meth:`StarStore.compact` does that merge once for all runs so far.  A run is
+visible only once its ledger rows exist, so a run stopped before its ledger write
+leaves nothing visible, and retrying it overwrites the same ``run_id=N`` folders.  A
+compaction is visible only once ``compactions`` names it; the files it replaces stay
+for readers that still use them.  Every write is a whole Spark job committed by the
+output committer, so a lost executor only re-runs tasks.  One writer per store is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Sequence
+import uuid
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,31 +55,37 @@ LEDGER_SCHEMA = T.StructType(
 )
 
 
-MASTER_SCHEMA = "cig string, oggetto string, importo double, data_pubblicazione string, data_scadenza string, stato string"
+MASTER_SCHEMA = (
+    "cig string, oggetto string, importo double, data_pubblicazione string, data_scadenza string, stato string, "
+    "created_at timestamp, run_id int"
+)
+
+#: Size that a compaction aims at for its files.
+FILE_BYTES = 128 << 20
 
-# Key buckets of the master table.
-MASTER_BUCKETS = 256
 
+class StoreState(NamedTuple):
+    """What a reader sees: runs up to ``last``, those up to ``compacted`` as one, in ``folder``."""
 
-def bucket_of(key: Column, buckets: int = MASTER_BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    last: int
+    compacted: int
+    folder: str
 
 
 class StarStore:
     """Reader and writer of one store root (a local path or any Hadoop URI)."""
 
-    def __init__(self, spark: SparkSession, root: str, master_buckets: int = MASTER_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.master_buckets = master_buckets
 
-    def path(self, table: str, run_id: int | None = None) -> str:
-        p = f"{self.root}/{table}"
+    def path(self, table: str, run_id: int | None = None, folder: str = "") -> str:
+        p = "/".join(filter(None, (self.root, folder, table)))
         return p if run_id is None else f"{p}/run_id={run_id}"
 
-    def _read(self, table: str) -> DataFrame | None:
+    def _read(self, table: str, folder: str = "") -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.path(table))
+            return self.spark.read.parquet(self.path(table, folder=folder))
         except AnalysisException as error:
             if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 raise
@@ -87,95 +98,101 @@ class StarStore:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         return df.select(*LEDGER_SCHEMA.fieldNames())
 
-    def committed_runs(self) -> list[int]:
-        """Run ids with ledger rows: per-run metadata, a handful of values."""
+    def last_run(self) -> int:
+        """The last run with ledger rows, 0 if none.  Run ids are gap-free: a stopped run's
+        id is taken again by the next one."""
         df = self._read("ledger")
-        if df is None:
-            return []
-        return sorted(r[0] for r in df.select("run_id").distinct().collect())
+        return 0 if df is None else int(df.agg(F.max("run_id")).first()[0] or 0)
 
-    def next_run_id(self) -> int:
-        runs = self.committed_runs()
-        return (max(runs) + 1) if runs else 1
+    def state(self) -> StoreState:
+        last = self.last_run()
+        marks = self._read("compactions")
+        if marks is None:
+            return StoreState(last, 0, "")
+        newest = marks.agg(F.max(F.struct("run_id", "folder"))).first()[0]
+        return StoreState(max(last, newest["run_id"]), newest["run_id"], newest["folder"])
 
     # -- reading committed tables ------------------------------------------------
-    def table(self, name: str, runs: Sequence[int] | None = None) -> DataFrame | None:
-        """Committed rows of an append table (partition-pruned to committed runs)."""
-        runs = self.committed_runs() if runs is None else list(runs)
-        df = self._read(name)
-        if df is None or not runs:
-            return None
-        return df.filter(F.col("run_id").isin(runs)).drop("run_id")
-
-    def bucketed(self, table: str, runs: Sequence[int] | None = None) -> DataFrame | None:
-        """A key-bucketed table as of the given committed runs: each bucket from the
-        latest of those runs that rewrote it (partition-pruned to those folders)."""
-        runs = self.committed_runs() if runs is None else list(runs)
-        index = self._read(f"{table}_index")
-        if index is None or not runs:
-            return None
-        latest = (
-            index.filter(F.col("run_id").isin(runs)).groupBy("bucket").agg(F.max("run_id").alias("run_id")).collect()
-        )
-        if not latest:
-            return None
-        by_run: dict[int, list[int]] = {}
-        for row in latest:
-            by_run.setdefault(int(row["run_id"]), []).append(int(row["bucket"]))
-        wanted = None
-        for run_id, buckets in by_run.items():
-            part = (F.col("run_id") == run_id) & F.col("bucket").isin(buckets)
-            wanted = part if wanted is None else (wanted | part)
-        return self.spark.read.parquet(self.path(table)).filter(wanted).drop("run_id")
-
-    def write_bucketed(self, table: str, merged: DataFrame, touched: list[int], run_id: int) -> None:
-        """Write the rows of the touched buckets, one file group per bucket, then the
-        list of buckets this run rewrote."""
-        (
-            merged.withColumn("bucket", bucket_of(F.col("cig"), self.master_buckets))
-            .repartition("bucket")
-            .sortWithinPartitions("cig")
-            .write.mode("overwrite")
-            .partitionBy("bucket")
-            .parquet(self.path(table, run_id))
-        )
-        self.spark.createDataFrame([(b,) for b in touched], "bucket int").coalesce(1).write.mode("overwrite").parquet(
-            self.path(f"{table}_index", run_id)
-        )
-
-    def master(self, runs: Sequence[int] | None = None) -> DataFrame:
-        """The master as of the given runs; without rows when no record had a key yet."""
-        stored = self.bucketed("master", runs)
-        return self.spark.createDataFrame([], MASTER_SCHEMA) if stored is None else stored
-
-    def max_id(self, name: str, runs: Sequence[int]) -> int:
-        """Largest id of a table over the given runs, from the per-run id marks (one
+    def rows(self, name: str, first: int = 1, last: int | None = None, state: StoreState | None = None) -> DataFrame | None:
+        """Rows that committed runs added to a table, with their ``run_id``; None if the table
+        was never written.  A compacted table's older rows carry the compaction's run."""
+        state = state or self.state()
+        df = self._read(name, state.folder if name in STAR_TABLES else "")
+        last = state.last if last is None else min(last, state.last)
+        return None if df is None else df.filter(F.col("run_id").between(first, last))
+
+    def table(self, name: str, first: int = 1, last: int | None = None, state: StoreState | None = None) -> DataFrame | None:
+        df = self.rows(name, first, last, state)
+        return None if df is None else df.drop("run_id")
+
+    def master(self, last: int | None = None, state: StoreState | None = None) -> DataFrame:
+        """The master after run ``last`` (default: the latest), with each row's load time and
+        run; without rows when no record had a key yet.  A later run's row replaces an earlier one's."""
+        state = state or self.state()
+        rows = self.rows("master", last=last, state=state)
+        if rows is None:
+            return self.spark.createDataFrame([], MASTER_SCHEMA)
+        if (state.last if last is None else last) <= max(state.compacted, 1):
+            return rows  # a single run's rows have one row per key
+        columns = [c for c in rows.columns if c != "cig"]
+        merged = rows.groupBy("cig").agg(F.max_by(F.struct(*columns), F.col("run_id")).alias("_m"))
+        return merged.select("cig", "_m.*")
+
+    # -- compaction --------------------------------------------------------------
+    def data_files(self, state: StoreState | None = None) -> dict[str, tuple[int, int]]:
+        """Per table: how many data files a reader of all its rows opens, and their bytes."""
+        state = state or self.state()
+        found = {}
+        for name in STAR_TABLES:
+            if self._read(name, state.folder) is None:
+                found[name] = (0, 0)
+                continue
+            files = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+            files = files.load(self.path(name, folder=state.folder)).filter(F.col("run_id") <= state.last)
+            found[name] = tuple(files.agg(F.count("path"), F.coalesce(F.sum("length"), F.lit(0))).first())
+        return found
+
+    def compact(self, file_bytes: int = FILE_BYTES) -> None:
+        """Merge all committed runs into few files per table, clustered by key so that a lookup
+        skips most of them.  Rows and ids stay as they are; runs load on from here."""
+        state = self.state()
+        if state.last == state.compacted:
+            return
+        folder = f"compacted-{state.last}-{uuid.uuid4().hex[:8]}"
+        for name, (count, size) in self.data_files(state).items():
+            if not count:
+                continue
+            rows = self.master(state=state).drop("run_id") if name == "master" else self.table(name, state=state)
+            order = [c for c in ("cig", "id") if c in rows.columns]
+            files = min(count, size // file_bytes + 1)
+            clustered = rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
+            clustered.write.parquet(self.path(name, state.last, folder))
+        mark = self.spark.createDataFrame([(folder,)], "folder string").coalesce(1)
+        mark.write.mode("append").parquet(self.path("compactions", state.last))
+
+    def max_ids(self, last: int) -> dict[str, int]:
+        """Largest id per numbered table after run ``last``, from the per-run id marks (one
         small row per table and run), so a new run never scans the stored rows."""
-        if not runs:
-            return 0
         marks = self._read("id_marks")
-        if marks is None:
-            return 0
-        got = marks.filter(F.col("run_id").isin(list(runs)) & (F.col("table_name") == name)).agg(F.max("max_id")).first()[0]
-        return int(got or 0)
+        found = {}
+        if marks is not None:
+            found = dict(marks.filter(F.col("run_id") <= last).groupBy("table_name").agg(F.max("max_id")).collect())
+        return {name: int(found.get(name) or 0) for name in NUMBERED_TABLES}
 
-    def write_id_marks(self, names: Sequence[str], run_id: int, previous: dict[str, int]) -> None:
+    def write_id_marks(self, run_id: int, previous: dict[str, int], folder: str) -> None:
         """Record, per numbered table, the largest id after this run: the previous mark
         when the run added no rows, else the largest id among this run's rows only."""
         parts = [
-            self.spark.read.parquet(self.path(name, run_id)).agg(
-                F.coalesce(F.max("id"), F.lit(previous[name])).cast("bigint").alias("max_id")
+            self.spark.read.parquet(self.path(name, run_id, folder)).agg(
+                F.coalesce(F.max("id"), F.lit(mark)).cast("bigint").alias("max_id")
             ).select(F.lit(name).alias("table_name"), "max_id")
-            for name in names
+            for name, mark in previous.items()
         ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        out.coalesce(1).write.mode("overwrite").parquet(self.path("id_marks", run_id))
+        self.write(reduce(DataFrame.unionByName, parts).coalesce(1), "id_marks", run_id)
 
     # -- writing -----------------------------------------------------------------
-    def write(self, df: DataFrame, table: str, run_id: int) -> None:
-        df.write.mode("overwrite").parquet(self.path(table, run_id))
+    def write(self, df: DataFrame, table: str, run_id: int, folder: str = "") -> None:
+        df.write.mode("overwrite").parquet(self.path(table, run_id, folder))
 
     def write_ledger(self, rows: DataFrame, run_id: int) -> None:
         rows.select(*[c for c in LEDGER_SCHEMA.fieldNames() if c != "run_id"]).write.mode("overwrite").parquet(
@@ -191,25 +208,36 @@ def file_stats(classified: DataFrame) -> DataFrame:
     )
 
 
-def pending_files(
-    store: StarStore, lines: DataFrame, files: DataFrame | None, run_id: int
-) -> tuple[DataFrame | None, bool]:
-    """Files this run loads, written once as a small table of paths, and whether that
-    is every scanned file (then no line needs to be matched against it).
+def pending_files(store: StarStore, lines: DataFrame, files: DataFrame | None, run_id: int) -> DataFrame | None:
+    """Files this run takes on, written once as a small table of ``file_path`` and
+    ``error_message`` (set for a file that isn't UTF-8 text); None when nothing is pending.
 
     The written table carries its real size, so the planner broadcasts it into the
-    line filter when it is small and shuffles both sides when it is not.  Returns
-    ``(None, False)`` when nothing is pending."""
+    line filter when it is small and shuffles both sides when it is not."""
     done = store.ledger().filter(F.col("status") == "completed").select("file_path")
-    no_history = done.isEmpty()
-    todo = (files if files is not None else R.scan_files(lines)).select("file_path").distinct()
-    if not no_history:
-        todo = todo.join(done, "file_path", "left_anti")
-    store.write(todo, "pending", run_id)
+    todo = R.scanned(lines).join(done, "file_path", "left_anti")
+    if files is not None:
+        todo = todo.join(files, "file_path", "left_semi")
+    broken = F.min(F.when(~F.is_valid_utf8("line"), F.col("line_no")))
+    error = F.concat(F.lit("line "), broken.cast("string"), F.lit(" is not valid UTF-8"))
+    store.write(todo.groupBy("file_path").agg(error.alias("error_message")), "pending", run_id)
     todo = store.spark.read.parquet(store.path("pending", run_id))
-    if todo.isEmpty():
-        return None, False
-    return todo, files is None and no_history
+    return None if todo.isEmpty() else todo
+
+
+def run_ledger(stats: DataFrame, todo: DataFrame, run_ts: _dt.datetime) -> DataFrame:
+    """Ledger rows of a run: its files with their counts, or with the error that kept them out."""
+    failed = F.col("error_message").isNotNull()
+    return stats.join(todo, "file_path", "right").fillna(0, ["record_count", "bad_lines"]).select(
+        F.lit(None).cast("bigint").alias("entry_id"),
+        "file_path",
+        base_name(F.col("file_path")).alias("file_name"),
+        F.when(failed, "failed").otherwise("completed").alias("status"),
+        F.lit(run_ts).cast("timestamp_ntz").alias("processed_at"),
+        "error_message",
+        "record_count",
+        "bad_lines",
+    )
 
 
 def load_star_run(
@@ -224,62 +252,47 @@ def load_star_run(
     """Load one run into the store and return its run id (None when nothing to load).
 
     ``lines`` is a lines frame; ``files`` (a frame with ``file_path``) restricts the
-    run to those files, otherwise every scanned file not completed in the store's
-    ledger is loaded.  Children, archive and quarantine are appended, the master is
-    merged (last record in canonical order wins), and the ledger rows come last.
+    run to those of its files.  Files completed in the store's ledger are left out.  A
+    file that isn't UTF-8 text is recorded as failed, gives no rows, and is tried again
+    by the next run.  The run's rows are added to the tables, among them one master row
+    per key (its last record in canonical order), and the ledger rows come last.
     ``ledger_rows`` (columns of :func:`seed_ledger`) replace the generated ledger rows,
     to record a load whose history was kept elsewhere.  ``classified`` may pass in an
     existing classification of ``lines`` (see ``records.classify_lines``).
     """
-    spark = store.spark
-    run_ts = run_ts or _dt.datetime.now().replace(microsecond=0)
-    committed = store.committed_runs()
-    run_id = (max(committed) + 1) if committed else 1
-    todo, every_file = pending_files(store, lines, files, run_id)
+    run_ts = run_ts or _dt.datetime.now()
+    state = store.state()
+    run_id = state.last + 1
+    todo = pending_files(store, lines, files, run_id)
     if todo is None:
         return None
+    readable = todo.filter("error_message IS NULL")
     if classified is None:
-        classified = R.classify_lines(lines if every_file else lines.join(todo, "file_path", "left_semi"))
-    elif not every_file:
-        classified = classified.join(todo, "file_path", "left_semi")
+        classified = R.classify_lines(lines.join(readable, "file_path", "left_semi"))
+    else:
+        classified = classified.join(readable, "file_path", "left_semi")
 
     # Parse once: every later table reads pruned columns of this staging copy.
     store.write(S.typed_lines(classified), "staging", run_id)
-    staged = spark.read.parquet(store.path("staging", run_id))
+    staged = store.spark.read.parquet(store.path("staging", run_id))
     typed = S.records_of(staged)
 
-    starts = {name: store.max_id(name, committed) for name in NUMBERED_TABLES}
+    starts = store.max_ids(state.last)
     for spec in S.CHILDREN:
-        store.write(S.child_rows(typed, spec, starts[spec.name]), spec.name, run_id)
-    store.write(S.archive_rows(typed, starts["archive"]), "archive", run_id)
-    store.write_id_marks(NUMBERED_TABLES, run_id, starts)
+        store.write(S.child_rows(typed, spec, starts[spec.name]), spec.name, run_id, state.folder)
+    store.write(S.archive_rows(typed, starts["archive"]), "archive", run_id, state.folder)
+    store.write_id_marks(run_id, starts, state.folder)
     store.write(R.quarantine(staged), "quarantine", run_id)
-
-    new = S.master_candidates(typed).withColumn("bucket", bucket_of(F.col("cig"), store.master_buckets))
-    touched = sorted(int(r[0]) for r in new.select("bucket").distinct().collect())
-    stored = store.bucketed("master", committed)
-    if stored is not None:
-        stored = stored.filter(F.col("bucket").isin(touched))
-    rows = new if stored is None else stored.select(*new.columns).unionByName(new)
-    store.write_bucketed("master", S.merge_last_wins(rows), touched, run_id)
+    master = S.merge_last_wins(S.master_candidates(typed)).select(*S.MASTER_COLUMNS)
+    master = master.withColumn("created_at", F.lit(run_ts).cast("timestamp"))
+    store.write(master, "master", run_id, state.folder)
 
     if stop_before_ledger:
         return run_id
     if ledger_rows is not None:
         seed_ledger(store, ledger_rows, run_id)
-        return run_id
-    stats = file_stats(staged).join(todo, "file_path", "right").fillna(0, ["record_count", "bad_lines"])
-    ledger_rows = stats.select(
-        F.lit(None).cast("bigint").alias("entry_id"),
-        "file_path",
-        base_name(F.col("file_path")).alias("file_name"),
-        F.lit("completed").alias("status"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("processed_at"),
-        F.lit(None).cast("string").alias("error_message"),
-        "record_count",
-        "bad_lines",
-    )
-    store.write_ledger(ledger_rows, run_id)
+    else:
+        store.write_ledger(run_ledger(file_stats(staged), todo, run_ts), run_id)
     return run_id
 
 
@@ -302,12 +315,11 @@ def seed_ledger(store: StarStore, ledger: DataFrame, run_id: int) -> None:
 
 
 def read_star_tables(store: StarStore) -> dict[str, DataFrame]:
-    """The committed fixed-schema tables (master without its merge bookkeeping)."""
-    runs = store.committed_runs()
-    out = {}
-    out["master"] = store.master(runs).select(*S.MASTER_COLUMNS)
+    """The committed fixed-schema tables (master without its load times)."""
+    state = store.state()
+    out = {"master": store.master(state=state).select(*S.MASTER_COLUMNS)}
     for name in APPEND_TABLES:
-        t = store.table(name, runs)
+        t = store.table(name, state=state)
         if t is not None:
             out[name] = t
     return out

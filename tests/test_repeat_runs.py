@@ -63,11 +63,11 @@ def test_rows_added_to_the_input_are_seen(spark, tmp_path):
 
 def test_other_read_errors_are_not_taken_for_an_empty_store(spark, tmp_path):
     store = warehouse.StarStore(spark, str(tmp_path))
-    assert store.committed_runs() == []
+    assert store.last_run() == 0
     (tmp_path / "ledger").mkdir()
     (tmp_path / "ledger" / "part-0.parquet").write_text("made up: not a Parquet file")
     with pytest.raises(Exception):
-        store.committed_runs()
+        store.last_run()
 
 
 def test_column_names_stay_apart_over_runs(spark, tmp_path):

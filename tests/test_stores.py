@@ -46,7 +46,7 @@ def test_stopped_run_is_retried_without_duplicates(spark):
     W.load_star_run(clean, lines)
     retried = W.StarStore(spark, tempfile.mkdtemp(prefix="retry-"))
     W.load_star_run(retried, lines, stop_before_ledger=True)
-    assert retried.committed_runs() == []
+    assert retried.last_run() == 0
     W.load_star_run(retried, lines)
     assert snapshot(clean) == snapshot(retried)
 
@@ -68,11 +68,52 @@ def test_file_stream_equals_batch_load(spark):
     store = W.StarStore(spark, store_root)
     loader = I.tree_loader(root, 2, I.star_loader(store))
     I.run_stream(I.text_tree_stream(spark, root, max_files=2), loader, checkpoint)
-    runs = store.committed_runs()
-    assert len(runs) == 2
+    assert store.last_run() == 2
     batch = W.StarStore(spark, tempfile.mkdtemp(prefix="batch-"))
     W.load_star_run(batch, lines_frame(spark, FEED))
     assert snapshot(store) == snapshot(batch)
     # A restart from the checkpoint finds nothing new and changes nothing.
     I.run_stream(I.text_tree_stream(spark, root, max_files=2), loader, checkpoint)
-    assert store.committed_runs() == runs
+    assert store.last_run() == 2
+
+
+def test_compacted_store_keeps_rows_and_loads_on(spark):
+    lines = lines_frame(spark, FEED)
+    store = W.StarStore(spark, tempfile.mkdtemp(prefix="compact-"))
+    paths = list(FEED)
+    for path in paths[:3]:
+        W.load_star_run(store, lines, files=spark.createDataFrame([(path,)], "file_path string"))
+    before, files = snapshot(store), store.data_files()
+    store.compact()
+    assert snapshot(store) == before
+    after = store.data_files()
+    assert all(after[name][0] <= files[name][0] for name in files) and after["archive"][0] < files["archive"][0]
+    store.compact()
+    assert store.data_files() == after
+    W.load_star_run(store, lines)
+    whole = W.StarStore(spark, tempfile.mkdtemp(prefix="whole-"))
+    W.load_star_run(whole, lines)
+    assert snapshot(store) == snapshot(whole)
+
+
+def test_later_run_replaces_master_rows_of_earlier_files(spark):
+    lines = lines_frame(spark, {"bandi_1.json": ['{"cig": "A", "stato": "old"}'], "bandi_2.json": ['{"cig": "A", "stato": "new"}']})
+    store = W.StarStore(spark, tempfile.mkdtemp(prefix="late-"))
+    W.load_star_run(store, lines.filter("file_path = 'bandi_2.json'"))
+    W.load_star_run(store, lines)
+    assert [r["stato"] for r in store.master().collect()] == ["old"]
+    assert [r["stato"] for r in store.master(last=1).collect()] == ["new"]
+
+
+def test_files_that_are_not_text_fail_alone(spark):
+    lines = lines_frame(spark, {"bandi_1.json": ['{"cig": "A"}'], "bandi_2.json": ['{"cig": "B", "stato": "\ufffd"}']})
+    # One more line, made up for the test, that holds a byte no UTF-8 text has.
+    broken = lines.filter("file_path = 'bandi_1.json'").withColumns({"line_no": F.lit(2), "line": F.expr("cast(X'7BFF' as string)")})
+    store = W.StarStore(spark, tempfile.mkdtemp(prefix="broken-"))
+    W.load_star_run(store, lines.unionByName(broken))
+    status = {r["file_path"]: (r["status"], r["record_count"], r["error_message"]) for r in store.ledger().collect()}
+    assert status == {"bandi_1.json": ("failed", 0, "line 2 is not valid UTF-8"), "bandi_2.json": ("completed", 1, None)}
+    assert [r["cig"] for r in store.master().collect()] == ["B"]
+    W.load_star_run(store, lines)
+    assert sorted(r["cig"] for r in store.master().collect()) == ["A", "B"]
+    assert [r["file_path"] for r in store.ledger().filter("run_id = 2").collect()] == ["bandi_1.json"]
