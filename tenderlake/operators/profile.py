@@ -6,9 +6,8 @@ Field names are lower-cased with spaces as underscores; when two keys of one rec
 normalise alike, the one written last wins (resolved inside the row, no shuffle).
 
 Every vote, length and position is a partial aggregate grouped by field, so fields
-present in every record (such as the key) combine map-side.  The resulting profile
-has one row per field and is the only thing brought to the driver; its size is
-checked against :data:`MAX_FIELDS`.
+present in every record (such as the key) combine map-side.  Only to name the columns of
+a table is the profile, one row per column, brought to the driver.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from tenderlake.functions import cleaning as C
 from tenderlake.operators import records as R
 from tenderlake.operators.numbering import first_n_per_group
+from tenderlake.plans.context import stage
 
 # Rows per file taken for inference.
 SAMPLE_ROWS_PER_FILE = 10_000
@@ -36,9 +36,6 @@ SHORT_NAME_CHARS = 8
 # Column names the wide table uses for lineage.
 LINEAGE_COLUMNS = ("created_at", "source_file", "batch_id")
 
-# Most profiled fields brought to the driver to build a table layout.
-MAX_FIELDS = 10_000
-
 
 def normalize_name(key: Column) -> Column:
     return F.replace(F.lower(key), F.lit(" "), F.lit("_"))
@@ -190,33 +187,19 @@ def sanitize_columns(spark: SparkSession, majority: DataFrame) -> DataFrame:
 
 
 def collect_fields(per_field: DataFrame) -> list:
-    """Bring a per-field table (ordered by position) to the driver, checking its size."""
-    rows = per_field.orderBy("position").limit(MAX_FIELDS + 1).collect()
-    if len(rows) > MAX_FIELDS:
-        raise ValueError(f"more than {MAX_FIELDS} fields to profile")
-    return rows
+    """A table's columns in position order: schema metadata, one row per column."""
+    return per_field.orderBy("position").collect()
 
 
 PROFILE_SCHEMA = "field string, type string, position bigint, column_name string, column_type string, max_len bigint"
 
 
-def small_copy(spark: SparkSession, stats: DataFrame) -> DataFrame:
-    """Materialise the per-(field, type) statistics (at most five rows per field,
-    checked against :data:`MAX_FIELDS`) so the votes, lengths and positions derived
-    from them cost one pass over the entries."""
-    limit = 5 * MAX_FIELDS
-    rows = stats.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {MAX_FIELDS} fields to profile")
-    return spark.createDataFrame(rows, stats.schema)
-
-
 def profile(spark: SparkSession, entries: DataFrame) -> DataFrame:
     """One row per field: field, type, position, column_name, column_type, max_len.
 
     The votes and lengths are computed in one distributed pass; the per-field result
     is collected once to assign unique column names in position order."""
-    stats = small_copy(spark, field_type_stats(entries))
+    stats = stage(field_type_stats(entries), "field-statistics")
     majority = majority_of(stats).drop("n")
     lengths = lengths_of(stats)
     per_field = majority.join(lengths, "field", "left").select(
@@ -263,10 +246,8 @@ def merge_mappings(older: DataFrame, newer: DataFrame) -> DataFrame:
 
 
 def schema_changes(older: DataFrame, newer: DataFrame) -> DataFrame:
-    """Fields that are new in the newer profile or whose column name or type changed."""
-    o = older.select("field", F.col("column_type").alias("stored_type"), F.col("column_name").alias("_old_name"))
+    """Fields that are new in the newer profile or whose column type changed."""
+    o = older.select("field", F.col("column_type").alias("stored_type"))
     joined = newer.join(o, "field", "left")
-    changed = F.col("stored_type").isNull() | (F.col("stored_type") != F.col("column_type")) | (
-        F.col("_old_name") != F.col("column_name")
-    )
+    changed = F.col("stored_type").isNull() | (F.col("stored_type") != F.col("column_type"))
     return joined.filter(changed).select("field", "stored_type", F.col("column_type").alias("latest_type"))

@@ -196,9 +196,12 @@ def child_counts(master: DataFrame, bidders: DataFrame, amendments: DataFrame) -
 
 
 def orphan_rows(master: DataFrame, children: dict[str, DataFrame]) -> DataFrame:
-    """Child rows whose cig has no master row."""
-    keys = master.select("cig")
-    parts = [df.select(F.lit(name).alias("table_name"), "id", "cig").join(keys, "cig", "left_anti") for name, df in children.items()]
+    """Child rows whose cig has no master row: distinct keys meet the master, and only the
+    rows of orphan keys are fetched."""
+    parts = []
+    for name, df in children.items():
+        orphans = df.select("cig").distinct().join(master, "cig", "left_anti")
+        parts.append(df.select(F.lit(name).alias("table_name"), "id", "cig").join(orphans, "cig", "left_semi"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

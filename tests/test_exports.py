@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tenderlake.plans import exports
 from tenderlake.plans.exports import BIDDER_SCHEMA, column_types
 from tenderlake.sinks import files as K
 from tenderlake.sinks import sqlscript as Q
@@ -86,3 +87,21 @@ def test_statements_are_bounded_and_ordered(spark):
 def test_column_types_sized_from_data(spark):
     df = spark.createDataFrame([("abc", 1.0), (None, 2.0)], "cig string, importo double")
     assert column_types(df) == "cig VARCHAR(6)"
+
+
+def test_csv_is_read_by_its_header_and_keeps_marker_texts(spark, tmp_path):
+    texts = ["\\N", "\\\\N", "N", "", None, " a,\n\"b\" "]
+    df = spark.createDataFrame([(i, t, "k", t, 0.1) for i, t in enumerate(texts)], BIDDER_SCHEMA)
+    K.write_csv(df.select(*reversed(df.columns)), str(tmp_path))
+    assert sorted(K.read_csv(spark, str(tmp_path), BIDDER_SCHEMA).collect()) == sorted(df.collect())
+
+
+def test_rows_with_odd_amounts_are_kept_and_their_values_listed(spark, tmp_path):
+    # Amounts made up for the test.
+    amounts = ["1e3", " 7.50 ", None, "", "N/A", "1,5", " x\ny "]
+    rows = [(i, "A", "c", "line\nbreak", amount) for i, amount in enumerate(amounts)]
+    names = "id bigint, cig string, codice_fiscale string, ragione_sociale string, importo_offerto string"
+    K.write_csv(spark.createDataFrame(rows, names), str(tmp_path))
+    loaded, lost = exports.load_bidders(spark, str(tmp_path))
+    assert [r["importo_offerto"] for r in loaded.orderBy("id").collect()] == [1000.0, 7.5] + [None] * 5
+    assert {r["id"]: r["value"] for r in lost.collect()} == dict(enumerate(amounts[3:], 3))
