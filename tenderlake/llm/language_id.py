@@ -112,7 +112,8 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang", "score"])
 
-    found: Column = predict(F.col(text_col).cast("binary"))
+    # A filter on the result would otherwise be moved before this step and judge each text a second time.
+    found: Column = predict.asNondeterministic()(F.col(text_col).cast("binary"))
     kept = [c for c in docs.columns if c not in ("lang_pred", "lang_score")]
     own = docs.select(F.struct(*[docs[f"`{c}`"] for c in kept]).alias("row"), found.alias("found"))
     return own.select(*[F.col("row")[c].alias(c) for c in kept], F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("lang_score"))
