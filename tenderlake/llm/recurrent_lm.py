@@ -8,22 +8,24 @@ them, so every word of every text gets a probability.
 
 from __future__ import annotations
 
-import io
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderlake.llm import sampling
 from tenderlake.llm.batches import groups, id_and_bytes, slices
 from tenderlake.llm.common import ascii_lower
 from tenderlake.plans.context import stage
 
-HIDDEN, CLASSES, MODEL_WORDS, KNOWN_WORDS = 32, 48, 2048, 131_072
+HIDDEN, CLASSES, MODEL_WORDS, KNOWN_WORDS = 32, 64, 4096, 131_072
 MOST = 2.0  # bound of the output weights, which keeps exp() of their sums finite
 WINDOW = 32  # steps that errors are carried back
+TOGETHER = 1 << 20  # tokens that a task lays out at a time
+LEAST = 200_000  # tokens that a task fits on at least, if there are as many
+PIECES, UNIT = 64, 1 << 24  # weights are averaged in so many pieces, as multiples of 1 / UNIT
 OUTSIDE, END = 0, 1  # numbers of any word that isn't modelled, and of the end of a text
 GAP = r"[\x20\x09-\x0D]+"
 
@@ -90,6 +92,7 @@ class RecurrentModel:
 
     def __init__(self, classes: np.ndarray, p: dict[str, np.ndarray] | None = None, seed: int = 3):
         self.classes = classes
+        self.moments: tuple[int, dict, dict] | None = None
         order = np.argsort(classes, kind="stable")
         self.members = np.split(order, np.flatnonzero(np.diff(classes[order])) + 1)
         rng = np.random.default_rng(seed)
@@ -170,10 +173,11 @@ class RecurrentModel:
         return h, {k: v / n for k, v in g.items()}, float(loss / n)
 
     def fit(self, streams: np.ndarray, epochs: int, rate: float) -> list[float]:
-        """Adam over windows of ``streams``, (length, streams); states go on from window to window."""
-        m = {k: np.zeros_like(v) for k, v in self.p.items()}
-        v = {k: np.zeros_like(x) for k, x in self.p.items()}
-        losses, n = [], 0
+        """Adam over windows of ``streams``, (length, streams); states go on from window to window,
+        and Adam's moments from call to call."""
+        zeros = lambda: {k: np.zeros_like(x) for k, x in self.p.items()}
+        n, m, v = self.moments or (0, zeros(), zeros())
+        losses = []
         for _ in range(epochs):
             h = np.zeros((streams.shape[1], HIDDEN), np.float32)
             for start in range(0, len(streams), WINDOW):
@@ -185,6 +189,7 @@ class RecurrentModel:
                     v[k] += 0.01 * (g[k] * g[k] - v[k])
                     self.p[k] -= rate * (m[k] / (1 - 0.9**n)) / (np.sqrt(v[k] / (1 - 0.99**n)) + 1e-6)
                     np.clip(self.p[k], -MOST, MOST, out=self.p[k])
+        self.moments = n, m, v
         return losses
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
@@ -225,18 +230,71 @@ def _modelled(tokens: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
 
 
 class LanguageModel:
-    """Counts of all words, the vocabulary that tasks hold, and the recurrent model."""
+    """Counts of all words, the vocabulary that tasks hold, and the recurrent model, which was
+    fitted on ``fitted_tokens`` tokens in each round."""
 
-    def __init__(self, counts: DataFrame, vocabulary: Vocabulary, model: RecurrentModel):
-        self.counts, self.vocabulary, self.model = counts, vocabulary, model
+    def __init__(self, counts: DataFrame, vocabulary: Vocabulary, model: RecurrentModel, fitted_tokens: int):
+        self.counts, self.vocabulary, self.model, self.fitted_tokens = counts, vocabulary, model, fitted_tokens
 
 
-def train(
-    docs: DataFrame, text_col: str = "text", max_docs: int = 2_500, streams: int = 128, epochs: int = 2, rate: float = 0.01
-) -> LanguageModel:
-    """Learn from ``docs``.  Words are counted over all texts; the recurrent weights are fitted in
-    one task on about ``max_docs`` whole texts chosen by hash.  An empty table teaches nothing,
-    and all words are then equally unknown."""
+def _fit_round(texts: DataFrame, shared: Broadcast, model: RecurrentModel, streams: int, rate: float) -> int:
+    """Each partition of ``texts`` goes on from the weights of ``model`` over its own texts; the
+    average, weighted by tokens, takes their place.  Returns the number of tokens.
+
+    Weights are added up as whole numbers, so the order in which partitions end doesn't matter."""
+    start = texts.sparkSession.sparkContext.broadcast((model.classes, model.p))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, (classes, weights) = shared.value, start.value
+        own = RecurrentModel(classes, {k: v.copy() for k, v in weights.items()})
+        held, size, seen = [], 0, 0
+
+        def learn() -> None:
+            line = np.concatenate(held)
+            width = min(streams, len(line))
+            # the last stream is filled up from the start of the line, so no token is left out
+            own.fit(np.resize(line, -(-len(line) // width) * width).reshape(width, -1).T, 1, rate)
+
+        for batch in batches:
+            for text in batch["text"]:
+                held.append(_modelled(words.tokens(text.as_py())[0], words))
+                size += len(held[-1])
+                if size >= TOGETHER:
+                    learn()
+                    held, size, seen = [], 0, seen + size
+        if held:
+            learn()
+        if seen + size:
+            flat = np.rint(np.concatenate([own.p[k].ravel() for k in own.p]).astype(float) * UNIT).astype("<i8")
+            yield pa.RecordBatch.from_pydict({
+                "piece": pa.array(range(PIECES), pa.int32()), "n": pa.array([seen + size] * PIECES, pa.int64()),
+                "total": pa.array([(x * (seen + size)).tobytes() for x in np.array_split(flat, PIECES)], pa.binary())})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, tuple[int, np.ndarray]] = {}
+        for batch in batches:
+            for piece, n, total in zip(*(batch[c] for c in ("piece", "n", "total")), strict=True):
+                before = sums.get(piece.as_py(), (0, 0))
+                sums[piece.as_py()] = before[0] + n.as_py(), before[1] + np.frombuffer(total.as_py(), "<i8")
+        for piece, (n, total) in sums.items():
+            yield pa.RecordBatch.from_pydict({
+                "piece": pa.array([piece], pa.int32()), "n": pa.array([n], pa.int64()), "total": pa.array([total.tobytes()], pa.binary())})
+
+    schema = "piece int, n bigint, total binary"
+    added = sorted(texts.mapInArrow(fit, schema).repartition("piece").mapInArrow(add, schema).collect())
+    start.unpersist()
+    if not added:
+        return 0
+    flat = np.concatenate([np.frombuffer(r["total"], "<i8") / (r["n"] * UNIT) for r in added]).astype(np.float32)
+    ends = np.cumsum([w.size for w in model.p.values()])[:-1]
+    model.p = {k: x.reshape(w.shape) for (k, w), x in zip(model.p.items(), np.split(flat, ends), strict=True)}
+    return added[0]["n"]
+
+
+def train(docs: DataFrame, text_col: str = "text", streams: int = 128, epochs: int = 3, rate: float = 0.01) -> LanguageModel:
+    """Learn from all of ``docs``.  The recurrent weights are fitted by all partitions at once, each
+    on its own texts, and averaged after each of ``epochs`` rounds.  An empty table teaches
+    nothing, and all words are then equally unknown."""
     texts = docs.select(F.col(text_col).alias("text"))
     counts = stage(word_counts(texts), "word-counts")
     n, different = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -244,26 +302,12 @@ def train(
     frequent = counts.filter(F.octet_length("word") <= 64).orderBy(F.desc("n"), "word").limit(KNOWN_WORDS - 2)
     vocabulary = Vocabulary([tuple(r) for r in frequent.collect()], n + ends, different + (ends > 0), ends)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    classes = vocabulary.classes()
-
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = shared.value
-        tokens = [_modelled(words.tokens(t.as_py())[0], words) for b in batches for t in b["text"]]
-        if tokens:
-            tokens.sort(key=lambda t: t.tobytes())
-            np.random.default_rng(1).shuffle(tokens)
-            line = np.concatenate(tokens)
-            width = min(streams, len(line))
-            model = RecurrentModel(classes)
-            model.fit(line[: len(line) // width * width].reshape(width, -1).T, epochs, rate)
-            packed = io.BytesIO()
-            np.savez(packed, **model.p)
-            yield pa.RecordBatch.from_pydict({"weights": [packed.getvalue()]})
-
-    sample = sampling.about(texts, max_docs, "text").select(F.col("text").cast("binary").alias("text"))
-    fitted = sample.repartition(1).mapInArrow(fit, "weights binary").collect()
-    weights = dict(np.load(io.BytesIO(fitted[0]["weights"]))) if fitted else None
-    return LanguageModel(counts, vocabulary, RecurrentModel(classes, weights))
+    model, fitted = RecurrentModel(vocabulary.classes()), 0
+    # Small partitions are put together: weights that have hardly moved would average to little.
+    parts = texts.select(F.col("text").cast("binary").alias("text")).coalesce(max(1, (n + ends) // LEAST))
+    for _ in range(epochs):
+        fitted = _fit_round(parts, shared, model, streams, rate)
+    return LanguageModel(counts, vocabulary, model, fitted)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

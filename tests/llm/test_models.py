@@ -146,3 +146,12 @@ def test_word_counts_and_likelihood(docs, corpus, empty):
     assert recurrent_lm.score_texts(empty, model).count() == 0
     untaught = recurrent_lm.score_texts(docs, recurrent_lm.train(empty)).collect()
     assert all(r["n_known"] == 0 and np.isfinite(r["score"]) for r in untaught)
+
+
+def test_recurrent_weights_are_fitted_on_every_text(spark):
+    # made-up texts: "left" is always followed by "right"
+    texts = spark.range(0, 6000, 1, 5).selectExpr("id as doc_id", "concat('left right w', id % 50) as text")
+    model = recurrent_lm.train(texts)
+    assert model.fitted_tokens == model.vocabulary.total == 4 * 6000
+    again = recurrent_lm.train(texts)
+    assert all((model.model.p[k] == again.model.p[k]).all() for k in model.model.p)
