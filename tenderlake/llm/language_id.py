@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tenderlake.llm.batches import SLICE, groups, id_and_bytes
+from tenderlake.plans.context import stage
 
 BUCKETS = 1 << 15
-#: A language needs this share of the labelled documents, so at most 200 are learnt.
-MIN_SHARE = 0.005
+#: Languages that a task knows at a time; more are scored in turn, block by block.
+BLOCK = 200
 
 
 def has_letter(text: str) -> bool:
@@ -63,6 +65,10 @@ def count_ngrams(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
     return id_and_bytes(docs, lang_col, text_col).mapInArrow(count, schema).groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
 
 
+#: What a block says of a text; the greatest ``top`` wins.
+FOUND = T.StructType([T.StructField(c, T.DoubleType()) for c in ("top", "all", "fit")] + [T.StructField("lang", T.StringType())])
+
+
 class LanguageModel:
     """Log-probabilities of each bucket in each language, smoothed by one."""
 
@@ -72,48 +78,77 @@ class LanguageModel:
         p = counts + 1.0
         self.log_p = np.ascontiguousarray(np.log(p / p.sum(axis=1, keepdims=True)).T.astype(np.float32))
 
-    def predict(self, text: bytes | None) -> tuple[str, float]:
-        """Most likely language and its posterior probability."""
-        total, letters = self.priors.copy(), False
+    def predict(self, text: bytes | None) -> tuple[float, float, float, str] | None:
+        """Log-probability of the text with its most likely language, the same summed over all
+        languages, the mean per n-gram in that language, and its name; None without a letter."""
+        total, size, letters = self.priors.copy(), 0, False
         for part in _parts(text or b""):
             letters = letters or has_letter(part)
-            at, n = np.unique(ngram_buckets(part), return_counts=True) if len(part) > 50_000 else (ngram_buckets(part), None)
+            found = ngram_buckets(part)
+            size += len(found)
+            at, n = np.unique(found, return_counts=True) if len(part) > 50_000 else (found, None)
             total += self.log_p[at].sum(axis=0, dtype=np.float64) if n is None else n @ self.log_p[at].astype(np.float64)
-        if not letters or not self.languages:
-            return "und", 0.0
+        if not letters:
+            return None
         best = int(np.argmax(total))
-        return self.languages[best], float(1 / np.exp(total - total[best]).sum())
+        top = float(total[best])
+        return top, top + float(np.log(np.exp(total - top).sum())), (top - float(self.priors[best])) / size, self.languages[best]
 
 
-def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Learn from all rows of ``docs`` whose language and text aren't null.
+class Languages:
+    """All learnt languages with their shares of the labelled documents, and the stored n-gram counts."""
 
-    Languages below ``MIN_SHARE`` of these rows are left out, which bounds the model."""
-    labelled = docs.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    n = labelled.count()
-    frequent = labelled.groupBy(lang_col).count().filter(F.col("count") >= MIN_SHARE * n).orderBy(lang_col).collect()
-    languages = [r[0] for r in frequent]
-    counts = np.zeros((len(languages), BUCKETS))
-    if languages:
-        index = {lang: i for i, lang in enumerate(languages)}
-        for r in count_ngrams(labelled.filter(F.col(lang_col).isin(languages)), text_col, lang_col).toLocalIterator():
-            counts[index[r["lang"]], r["bucket"]] = r["n"]
-    return LanguageModel(languages, np.array([r["count"] for r in frequent], float) / max(n, 1), counts)
+    def __init__(self, shares: list[tuple[str, float]], counts: DataFrame):
+        self.shares, self.counts = shares, counts
 
+    def blocks(self) -> Iterator[LanguageModel]:
+        """Models of ``BLOCK`` languages each, built one at a time."""
+        for i in range(0, len(self.shares), BLOCK):
+            languages, priors = zip(*self.shares[i : i + BLOCK], strict=True)
+            index = {lang: k for k, lang in enumerate(languages)}
+            counts = np.zeros((len(languages), BUCKETS))
+            for r in self.counts.filter(F.col("lang").isin(*languages)).toLocalIterator():
+                counts[index[r["lang"]], r["bucket"]] = r["n"]
+            yield LanguageModel(list(languages), np.array(priors), counts)
 
-def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Adds ``lang_pred`` and ``lang_score`` (0 to 1), replacing input columns of those names.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text if nothing
-    was learnt.  Repeated rows are judged alike; an empty table stays empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    @F.pandas_udf(T.StructType([T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType())]))
+def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Languages:
+    """Learn every language of the rows of ``docs`` whose language and text aren't null."""
+    labelled = docs.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
+    found = labelled.groupBy(F.col(lang_col).alias("lang")).agg(F.count("*").alias("n")).orderBy("lang").collect()
+    n = sum(r["n"] for r in found)
+    return Languages([(r["lang"], r["n"] / n) for r in found], stage(count_ngrams(labelled, text_col, lang_col), "language-ngrams"))
+
+
+def identify(docs: DataFrame, model: Languages, text_col: str = "text") -> DataFrame:
+    """Adds ``lang_pred``, ``lang_score`` (0 to 1, against the other learnt languages) and ``lang_fit``
+    (mean log-probability per n-gram in that language), replacing input columns of those names.
+
+    A text that is null or has no letter is ``und`` with score 0 and no fit, as is every text if
+    nothing was learnt.  Repeated rows are judged alike; an empty table stays empty."""
+    kept = [c for c in docs.columns if c not in ("lang_pred", "lang_score", "lang_fit")]
+    judged = docs.select(F.struct(*[docs[f"`{c}`"] for c in kept]).alias("row"), F.col(text_col).cast("binary").alias("text"))
+    names: list[str] = []
+    for block in model.blocks():
+        if names:
+            judged = stage(judged, "language-scores")  # so that a task holds one block only
+        names.append(f"found{len(names)}")
+        judged = judged.select("*", _predictor(docs.sparkSession.sparkContext.broadcast(block))("text").alias(names[-1]))
+    if not names:
+        best, score = F.lit(None).cast(FOUND), F.lit(0.0)
+    else:
+        best = F.array_max(F.array(*names))
+        score = 1 / sum((F.exp(F.col(c)["all"] - best["top"]) for c in names), F.lit(0.0))
+    return judged.select(
+        *[F.col("row")[c].alias(c) for c in kept], F.coalesce(best["lang"], F.lit("und")).alias("lang_pred"),
+        F.coalesce(score, F.lit(0.0)).alias("lang_score"), best["fit"].alias("lang_fit"))
+
+
+def _predictor(shared: Broadcast) -> Callable[[str], Column]:
+    @F.pandas_udf(FOUND)
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.predict(t) for t in texts], columns=["lang", "score"])
+        found = [shared.value.predict(t) or (None,) * 4 for t in texts]
+        return pd.DataFrame(found, columns=FOUND.names).astype({"top": float, "all": float, "fit": float})
 
     # A filter on the result would otherwise be moved before this step and judge each text a second time.
-    found: Column = predict.asNondeterministic()(F.col(text_col).cast("binary"))
-    kept = [c for c in docs.columns if c not in ("lang_pred", "lang_score")]
-    own = docs.select(F.struct(*[docs[f"`{c}`"] for c in kept]).alias("row"), found.alias("found"))
-    return own.select(*[F.col("row")[c].alias(c) for c in kept], F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("lang_score"))
+    return predict.asNondeterministic()

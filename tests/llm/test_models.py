@@ -93,6 +93,20 @@ def test_languages_of_held_out_texts(docs, corpus, empty):
     assert {r["lang_pred"] for r in nothing.collect()} == {"und"}
 
 
+def test_rare_languages_are_learnt_in_any_number_of_blocks(spark, docs, monkeypatch):
+    # made-up texts in a third invented language, one in five hundred
+    common = spark.range(998).selectExpr("id as doc_id", "concat(if(id % 2 = 0, 'ba ko lu mi re sa to vu ', 'wyng hoff jeck pidd '), id) as text", "if(id % 2 = 0, 'aa', 'dd') as lang")
+    rare = spark.range(998, 1000).selectExpr("id as doc_id", "concat('xyr qum zeth gron plix drask ', id) as text", "'cc' as lang")
+    labelled, asked = common.union(rare), rare.union(docs.select("doc_id", "text", "lang"))
+    judge = lambda: sorted(language_id.identify(asked, language_id.train(labelled)).select("doc_id", "lang_pred", "lang_score", "lang_fit").collect(), key=lambda r: r["doc_id"])
+    whole = judge()
+    assert [r["lang_pred"] for r in whole[-2:]] == ["cc", "cc"]
+    monkeypatch.setattr(language_id, "BLOCK", 1)
+    for one, other in zip(whole, judge(), strict=True):
+        assert one["lang_pred"] == other["lang_pred"] and one["lang_score"] == pytest.approx(other["lang_score"])
+        assert one["lang_fit"] == other["lang_fit"] or one["lang_fit"] == pytest.approx(other["lang_fit"])
+
+
 def test_quality_of_held_out_texts(docs, empty):
     labelled = docs.withColumn("label", F.when(F.col("lang") == "aa", 1).when(F.col("lang") == "bb", 0))
     model = quality.train(labelled.filter("doc_id % 2 = 0"))
