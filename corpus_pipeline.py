@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from tenderlake.llm import decontaminate, language_id, line_dedup, packing, simhash
 from tenderlake.plans.context import read_table, stage
 
-#: A text whose most likely language is less likely than this is in none of the learnt languages.
+#: A text whose most likely language is less likely than this could be in several of the learnt ones.
 MIN_LANGUAGE_SCORE = 0.5
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps documents in a language that the labelled ones teach, and names it in ``lang``."""
-    found = language_id.identify(docs, language_id.train(docs))
-    kept = found.filter((F.col("lang_pred") != "und") & (F.col("lang_score") >= MIN_LANGUAGE_SCORE))
+    found = stage(language_id.identify(docs, language_id.train(docs)), "languages")
+    kept = language_id.explained(found).filter(F.col("lang_score") >= MIN_LANGUAGE_SCORE)
     return kept.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 

@@ -18,6 +18,8 @@ from tenderlake.plans.context import stage
 BUCKETS = 1 << 15
 #: Languages that a task knows at a time; more are scored in turn, block by block.
 BLOCK = 200
+#: How far a text's mean log-probability per n-gram may be below what is usual in its language.
+SLACK, LABELLED_SLACK = 0.3, 1.5
 
 
 def has_letter(text: str) -> bool:
@@ -144,6 +146,21 @@ def identify(docs: DataFrame, model: Languages, text_col: str = "text") -> DataF
         F.coalesce(score, F.lit(0.0)).alias("lang_score"), best["fit"].alias("lang_fit"))
 
 
+def explained(found: DataFrame, lang_col: str = "lang") -> DataFrame:
+    """The rows of ``found``, a stored result of ``identify`` on the training texts and maybe others,
+    that are in the language they were given.
+
+    ``lang_score`` only compares the learnt languages and is near 1 for texts in any other one, too.
+    So ``lang_fit`` is held against the texts that the language was learnt from: it may be ``SLACK``
+    below all but the worst hundredth of them, or ``LABELLED_SLACK`` if the text's label agrees."""
+    agrees = F.col(lang_col).eqNullSafe(F.col("lang_pred"))
+    usual = found.filter(agrees & F.col("lang_fit").isNotNull()).groupBy(F.col("lang_pred").alias("least_of")).agg(
+        F.percentile_approx("lang_fit", 0.01, 10_000).alias("least_fit"))
+    slack = F.when(agrees, LABELLED_SLACK).otherwise(SLACK)
+    return found.join(F.broadcast(usual), F.col("lang_pred") == F.col("least_of")).filter(
+        F.col("lang_fit") >= F.col("least_fit") - slack).select(found.columns)
+
+
 def _predictor(shared: Broadcast) -> Callable[[str], Column]:
     @F.pandas_udf(FOUND)
     def predict(texts: pd.Series) -> pd.DataFrame:

@@ -1,6 +1,7 @@
 """The cleaning pipeline keeps clean documents and drops what each stage is for."""
 
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -27,3 +28,15 @@ def test_stages(spark, corpus, tmp_path):
     assert kept["near_duplicates"] - kept["decontamination"] == {11}
     packed = corpus_pipeline.run(spark, str(tmp_path / "tables"))
     assert {r["doc_id"] for r in packed.select("doc_id").collect()} == kept["decontamination"]
+
+
+def test_texts_in_a_language_that_no_label_teaches_are_dropped(spark, corpus):
+    rng = random.Random(1)
+    # made-up texts without a label, in a third invented language and in Greek letters
+    strange = [(1000 + i, " ".join(rng.choice("hapi wendo jukk offri tchesk".split()) for _ in range(80)), None) for i in range(20)]
+    strange.append((1020, "αβγδε ζηθικ λμνξο πρστυ " * 20, None))
+    unlabelled = [(2000 + i, t, None) for i, t, _ in corpus[:20]]
+    docs = spark.createDataFrame(corpus + strange + unlabelled, "doc_id bigint, text string, lang string")
+    kept = {r["doc_id"]: r["lang"] for r in corpus_pipeline.identify_language(spark, docs, "").collect()}
+    assert not {i for i in kept if 1000 <= i < 2000}
+    assert all(kept[i] == kept[2000 + i] == corpus[i][2] for i in range(20))
