@@ -25,18 +25,25 @@ BUCKETS, DIM, LABELS = 1 << 16, 16, 2
 AGAIN = b" again"
 #: Words known at a time while scoring.
 CACHED_WORDS = 500_000
+#: Words of more bytes aren't kept.
+LONG = 64
+
+
+def _runs(marked: bytes) -> list[int]:
+    return [zlib.crc32(marked[i : i + 3], 3) % BUCKETS for i in range(len(marked) - 2)]
 
 
 def word_features(word: bytes) -> list[int]:
-    """Buckets of the word itself and of its runs of three bytes, ends marked.
+    """Buckets of the word itself and of its runs of three bytes, ends marked."""
+    return [zlib.crc32(word) % BUCKETS, *_runs(b"<" + word + b">")]
+
 
-    Words of more than 64 bytes give the runs of their first and last 32 and a bucket for the
-    whole, so that one endless word can't fill the memory."""
-    found = [zlib.crc32(word) % BUCKETS]
-    for part in (word,) if len(word) <= 64 else (word[:32], word[-32:]):
-        marked = b"<" + part + b">"
-        found += [zlib.crc32(marked[i : i + 3], 3) % BUCKETS for i in range(len(marked) - 2)]
-    return found
+def long_word_features(word: bytes, size: int = 1 << 16) -> Iterator[list[int]]:
+    """The same in lists of bounded size: a text without spaces is one word."""
+    yield [zlib.crc32(word) % BUCKETS]
+    marked = b"<" + word + b">"
+    for i in range(0, len(marked) - 2, size):
+        yield _runs(marked[i : i + size + 2])
 
 
 def words(text: bytes | None) -> Iterator[list[bytes]]:
@@ -81,7 +88,13 @@ def shares(text: bytes | None, limit: int = 200_000) -> tuple[np.ndarray, np.nda
     of a text with more than ``limit`` words, every n-th word counts."""
     found = [w for part in words(text) for w in part]
     found = found[:: 1 + len(found) // limit] + [AGAIN] * min(limit, repeats(found))
-    at, n = np.unique(np.array([f for w in found for f in word_features(w)], np.int64), return_counts=True)
+    n = np.bincount(np.array([f for w in found if len(w) <= LONG for f in word_features(w)], np.int64), minlength=BUCKETS)
+    for word in found:
+        if len(word) > LONG:
+            for features in long_word_features(word):
+                n += np.bincount(features, minlength=BUCKETS)
+    at = np.flatnonzero(n)
+    n = n[at]
     return at, (n / max(1, n.sum())).astype(np.float32)
 
 
@@ -118,6 +131,11 @@ class Scorer:
             n = repeats(part)
             weight += n * self.again[0]
             count += n * self.again[1]
+            if max(map(len, part), default=0) > LONG:
+                for features in chain.from_iterable(long_word_features(w) for w in part if len(w) > LONG):
+                    weight += self.bucket_weight[features].sum(dtype=float)
+                    count += len(features)
+                part = [w for w in part if len(w) <= LONG]
             for i in range(0, len(part), CACHED_WORDS):
                 at = self._numbers(part[i : i + CACHED_WORDS])
                 weight += self.weight[at].sum()

@@ -125,6 +125,19 @@ def test_quality_scorer_adds_up_features():
     assert quality.Scorer(weights, 0.3).score(text) == pytest.approx(expected, abs=1e-5)
 
 
+def test_quality_counts_the_whole_of_a_text_without_spaces():
+    import zlib
+
+    weights = np.random.default_rng(0).normal(size=quality.BUCKETS).astype(np.float32)
+    text = "".join(chr(0x4E00 + i * i % 5000) for i in range(50_000)).encode()
+    marked = b"<" + text + b">"
+    own = [zlib.crc32(text)] + [zlib.crc32(marked[i : i + 3], 3) for i in range(len(marked) - 2)]
+    expected = 1 / (1 + np.exp(-weights[np.array(own) % quality.BUCKETS].mean(dtype=float)))
+    assert quality.Scorer(weights, 0.0).score(text) == pytest.approx(expected, abs=1e-7)
+    at, share = quality.shares(text)
+    assert weights[at] @ share == pytest.approx(np.log(expected / (1 - expected)), abs=1e-5)
+
+
 def test_gradients_match_differences():
     model = recurrent_lm.RecurrentModel(np.array([0, 1, 1, 2, 2, 2]))
     model.p = {k: v.astype(np.float64) * 5 for k, v in model.p.items()}
