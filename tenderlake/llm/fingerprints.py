@@ -1,8 +1,8 @@
-"""Document fingerprints from closed syncmers over words.
+"""Document fingerprints from closed syncmers over characters.
 
-A run of four words is an anchor if its first or last word has the smallest hash of the
-four.  That depends on the run alone, not on what stands around it, so a passage keeps
-its anchors wherever it is copied to.
+A run of twelve characters is an anchor if, of the eight runs of five in it, the first or
+last has the smallest hash.  That depends on the run alone, not on what stands around it, so
+a passage keeps its anchors wherever it is copied to, in scripts without spaces too.
 """
 
 from __future__ import annotations
@@ -12,23 +12,32 @@ from pyspark.sql import functions as F
 
 from tenderlake.llm.common import let
 
-K = 4
-WORD_GAP = r"[\x20\x09-\x0D]+"
+K, S = 12, 5
+#: Characters that are taken apart at a time.
+PART = 1 << 16
 
 
-def anchors(text: Column) -> Column:
-    """(pos, anchor) for each closed syncmer of ``text``, in order; positions count words.
-
-    Null and empty texts, and texts of fewer than four words, have none."""
+def _anchors(text: Column, start: Column) -> Column:
+    """(pos, anchor) of a text of at least ``K`` characters that begins at ``start``."""
+    runs = lambda c: F.transform(F.sequence(F.lit(0), F.size(c) - S), lambda i: F.xxhash64(*[c[i + j] for j in range(S)]))
+    last = K - S
     found = lambda h: F.transform(
         F.filter(
-            F.when(F.size(h) >= K, F.sequence(F.lit(0), F.size(h) - K)).otherwise(F.array().cast("array<int>")),
-            lambda i: F.least(h[i], h[i + 3]) <= F.least(h[i + 1], h[i + 2]),
+            F.sequence(F.lit(0), F.size(h) - 1 - last),
+            lambda i: F.least(h[i], h[i + last]) <= F.least(*[h[i + j] for j in range(1, last)]),
         ),
-        lambda i: F.struct(i.alias("pos"), F.hash(h[i], h[i + 1], h[i + 2], h[i + 3]).alias("anchor")),
+        lambda i: F.struct((start + i).alias("pos"), F.hash(h[i], h[i + S], h[i + last]).alias("anchor")),
     )
-    words = F.array_remove(F.split(F.coalesce(text, F.lit("")), WORD_GAP), "")
-    return let(F.transform(words, lambda w: F.xxhash64(w)), found)
+    return let(let(F.split(text, ""), runs), found)
+
+
+def anchors(text: Column) -> Column:
+    """(pos, anchor) for each closed syncmer of ``text``, in order; positions count characters.
+
+    Null and empty texts, and texts of fewer than ``K`` characters, have none."""
+    size = F.length(F.coalesce(text, F.lit("")))
+    starts = F.when(size >= K, F.sequence(F.lit(0), size - K, F.lit(PART))).otherwise(F.array().cast("array<int>"))
+    return F.flatten(F.transform(starts, lambda s: _anchors(F.substring(text, s + 1, F.lit(PART + K - 1)), s)))
 
 
 def sketch(text: Column, size: int = 64) -> Column:

@@ -49,7 +49,7 @@ def test_anchors_are_the_same_wherever_a_passage_stands(spark):
     df = spark.createDataFrame(rows, "k string, text string").select(
         "k", fingerprints.anchors(F.col("text")).alias("a"), fingerprints.sketch(F.col("text")).alias("s"))
     out = {r["k"]: r for r in df.collect()}
-    inside = {(a["pos"] - 3, a["anchor"]) for a in out["b"]["a"]}
+    inside = {(a["pos"] - len("other words before "), a["anchor"]) for a in out["b"]["a"]}
     assert {(a["pos"], a["anchor"]) for a in out["a"]["a"]} <= inside and len(out["a"]["a"]) > 20
     assert out["c"]["s"] == out["d"]["s"] and len(out["c"]["s"]) == 1
     both = df.filter("k = 'a'").select(F.col("s").alias("x")).crossJoin(df.select("k", "s"))
@@ -57,6 +57,19 @@ def test_anchors_are_the_same_wherever_a_passage_stands(spark):
     assert near["a"] == 1 and near["b"] > 0.7 and near["c"] == 0
 
 
+def test_texts_without_spaces_have_anchors(spark):
+    # made-up text; the passage lies across the border of two parts
+    text = "".join(chr(0x4E00 + i * i * 7 % 4999) for i in range(fingerprints.PART + 2000))
+    start = fingerprints.PART - 500
+    rows = [("whole", text), ("passage", text[start : start + 1000]), ("edited", text[start : start + 500] + text[:500])]
+    df = spark.createDataFrame(rows, "k string, text string").select(
+        "k", fingerprints.anchors(F.col("text")).alias("a"), fingerprints.sketch(F.col("text")).alias("s"))
+    out = {r["k"]: {(a["pos"], a["anchor"]) for a in r["a"]} for r in df.collect()}
+    assert {(p + start, a) for p, a in out["passage"]} == {(p, a) for p, a in out["whole"] if start <= p <= start + 1000 - fingerprints.K}
+    both = df.filter("k = 'passage'").select(F.col("s").alias("x")).crossJoin(df.filter("k = 'edited'"))
+    assert 0.15 < both.select(fingerprints.likeness(F.col("x"), F.col("s"))).first()[0] < 0.55
+
+
 def test_url_rules_and_model(spark):
     rules = [("allow", "com/"), ("block", "shop.com/buy/"), ("block", "biz/")]
     rows = [(f"http://s{i}.com/a/{i}", "com/") for i in range(60)] + [(f"http://s{i}.biz/?p={i}&q=1", None) for i in range(60)]
