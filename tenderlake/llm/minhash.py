@@ -30,13 +30,17 @@ COLUMNS = 4096
 
 #: The query over ``documents`` in DuckDB's dialect, comparing all texts that share a shingle.
 MINHASH_SQL = r"""
-WITH RECURSIVE words AS (
+WITH RECURSIVE texts AS (
   SELECT doc_id, regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-                                    '[^\x20\x09-\x0D]+') AS w
+                                    '[^\x20\x09-\x0D]+') AS words
   FROM documents
+), words AS (
+  SELECT doc_id, len(words) AS n, unnest(words) AS w, generate_subscripts(words, 1) AS i FROM texts
 ), shingles AS (
-  SELECT DISTINCT doc_id, unnest(list_transform(range(1, greatest(len(w) - 3, 1) + 1), lambda i: array_to_string(w[i:i + 3], ' '))) AS s
-  FROM words WHERE len(w) > 0
+  SELECT DISTINCT doc_id, s
+  FROM (SELECT doc_id, n, i, concat_ws(' ', w, lead(w) OVER o, lead(w, 2) OVER o, lead(w, 3) OVER o) AS s
+        FROM words WINDOW o AS (PARTITION BY doc_id ORDER BY i))
+  WHERE i <= greatest(n - 3, 1)
 ), sizes AS (SELECT doc_id, count(*) AS n FROM shingles GROUP BY doc_id),
 links AS (
   SELECT a.doc_id AS a, b.doc_id AS b

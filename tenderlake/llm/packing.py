@@ -14,8 +14,10 @@ from pyspark.sql import types as T
 
 from tenderlake.llm.batches import groups, id_and_bytes, slices
 
-#: Words longer than this, and new words once so many are known, are tokenised anew each time.
-CACHED_CHARS, CACHED_WORDS = 64, 1_500_000
+#: Words longer than this, and new words once the known ones take so much memory, are tokenised anew each time.
+CACHED_CHARS, CACHED_BYTES = 64, 48 << 20
+#: What a known word takes besides its letters and ids.
+WORD_BYTES = 130
 Piece = tuple[int, int, bytes]  # document, start, ids as little-endian unsigned 32-bit numbers
 
 
@@ -31,6 +33,7 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[bytes, bytes] = {}
+        self.room = CACHED_BYTES
 
     def _learn(self, words: set[bytes]) -> dict[bytes, bytes]:
         new = list(words)
@@ -45,8 +48,10 @@ class WordTokenizer:
             if missing:
                 learnt = self._learn(missing)
                 out += [learnt[w] if w in learnt else self.known[w] for w in words]
-                if len(self.known) < CACHED_WORDS:
-                    self.known.update((w, ids) for w, ids in learnt.items() if len(w) <= CACHED_CHARS)
+                if self.room > 0:
+                    short = {w: ids for w, ids in learnt.items() if len(w) <= CACHED_CHARS}
+                    self.known.update(short)
+                    self.room -= sum(WORD_BYTES + len(w) + len(ids) for w, ids in short.items())
             else:
                 out += map(self.known.__getitem__, words)
         return b"".join(out)
@@ -65,11 +70,10 @@ class SumOfSquares:
     a new window, for which the sum of the squared counts grows least; ties go to the fullest
     window.  Closed windows are given to ``close`` as lists of pieces."""
 
-    def __init__(self, size: int, max_open: int, close):
-        self.size, self.max_open, self.close = size, max_open, close
+    def __init__(self, size: int, close):
+        self.size, self.close = size, close
         self.levels = np.zeros(size + 1, np.int64)
         self.open: dict[int, list[list[Piece]]] = {}
-        self.n_open = 0
 
     def _place(self, level: int, piece: Piece) -> None:
         window = [piece]
@@ -77,26 +81,18 @@ class SumOfSquares:
             window = self.open[level].pop()
             window.append(piece)
             self.levels[level] -= 1
-            self.n_open -= 1
         level += len(piece[2]) // 4
         if level == self.size:
             self.close(window)
         else:
             self.open.setdefault(level, []).append(window)
             self.levels[level] += 1
-            self.n_open += 1
 
     def add(self, doc: int, ids: bytes) -> None:
         n, start = len(ids) // 4, 0
         while n - start >= self.size:
             self.close([(doc, start, ids[4 * start : 4 * (start + self.size)])])
             start += self.size
-        if self.n_open >= self.max_open and start < n:
-            # Too many windows wait for an item that fits: fill up the fullest one with a part.
-            fullest = int(np.flatnonzero(self.levels)[-1])
-            part = min(self.size - fullest, n - start)
-            self._place(fullest, (doc, start, ids[4 * start : 4 * (start + part)]))
-            start += part
         if left := n - start:
             before = self.levels[: self.size + 1 - left]
             growth = 2 * (self.levels[left:] - before) + 2  # one window less at a level, one more at the next
@@ -124,21 +120,21 @@ class SumOfSquares:
                     left -= size
                     window = []
                     room = size = self.size if left >= self.size else 1 << max(0, left.bit_length() - 1)
-        self.open, self.n_open = {}, 0
+        self.open = {}
         self.levels[:] = 0
 
 
 def pack_documents(
     docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
-    size: int = 4096, end_id: int = 2, max_open: int = 2000,
+    size: int = 4096, end_id: int = 2, run_docs: int = 5000,
 ) -> DataFrame:
     """Pieces of documents laid out in sequences of at most ``size`` tokens.
 
     Each document is its token ids followed by ``end_id``.  Whole multiples of ``size`` are cut
-    off first; the rest is placed by the sum-of-squares rule in the windows of its partition,
-    of which at most ``max_open`` are open at a time.  What is still open at the end of a
-    partition is laid out anew without gaps, at last in sequences whose lengths are powers of
-    two, so no sequence needs padding.  ``size`` has to be a power of two.
+    off first; the rest is placed by the sum-of-squares rule among the windows of its run of
+    ``run_docs`` documents of a partition, which bounds how many windows are open.  What is
+    still open at the end of a run is laid out anew without gaps, at last in sequences whose
+    lengths are powers of two, so no sequence needs padding.  ``size`` has to be a power of two.
 
     Columns: ``doc_id``, ``start`` (tokens of the document before the piece), ``length``,
     ``ids`` (little-endian unsigned 32-bit numbers), ``doc_tokens``, ``sequence_id`` and
@@ -183,7 +179,7 @@ def pack_documents(
             types = [ids_type, *[pa.binary() if f.name == "ids" else pa.int64() for f in schema.fields[1:]]]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], schema.names)
 
-        packer, number, ids_type = SumOfSquares(size, max_open, close), 0, pa.int64()
+        packer, number, ids_type = SumOfSquares(size, close), 0, pa.int64()
         for batch in batches:
             ids_type = batch.schema.field("doc_id").type
             for doc_ids, texts in groups(batch):
@@ -192,6 +188,8 @@ def pack_documents(
                     docs_of[number] = (doc_id, len(ids) // 4, len(ids) // 4)
                     packer.add(number, ids)
                     number += 1
+                    if number % run_docs == 0:
+                        packer.finish()
                     if held > 8 << 20:
                         yield out()
         packer.finish()

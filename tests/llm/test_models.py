@@ -12,13 +12,13 @@ from tenderlake.llm import fingerprints, language_id, packing, quality, recurren
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
 
-@pytest.mark.parametrize("size, max_open", [(64, 2000), (64, 3), (4096, 2000)])
-def test_packing_keeps_every_token_once(docs, corpus, size, max_open):
+@pytest.mark.parametrize("size, run_docs", [(64, 5000), (64, 3), (4096, 5000)])
+def test_packing_keeps_every_token_once(docs, corpus, size, run_docs):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(TOKENIZER)
     pieces, sequences = defaultdict(list), defaultdict(list)
-    for r in packing.pack_documents(docs, TOKENIZER, size=size, max_open=max_open).collect():
+    for r in packing.pack_documents(docs, TOKENIZER, size=size, run_docs=run_docs).collect():
         pieces[r["doc_id"]].append(r)
         sequences[r["sequence_id"]].append(r)
     for i, text, _ in corpus:
@@ -35,7 +35,7 @@ def test_packing_keeps_every_token_once(docs, corpus, size, max_open):
 
 def test_packing_chooses_the_level_with_the_least_squares():
     closed = []
-    packer = packing.SumOfSquares(10, 100, closed.append)
+    packer = packing.SumOfSquares(10, closed.append)
     for doc, n in enumerate([4, 4, 6, 7, 3]):
         packer.add(doc, b"\0\0\0\0" * n)
     # 4 and 4 share a window, as two windows at one level would square to four; 3 fills up the 7
