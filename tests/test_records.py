@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import lines_frame
+from feed_rows import lines_frame
 from tenderlake.operators import records as R
 from tenderlake.operators import star as S
 

@@ -6,7 +6,7 @@ import datetime as dt
 import json
 
 import pytest
-from conftest import lines_frame
+from feed_rows import lines_frame
 from pyspark.sql import functions as F
 
 from tenderlake.functions import cleaning

@@ -1,6 +1,6 @@
 """Reports over time, between sources and after a run, on records made up for the tests."""
 
-from conftest import lines_frame
+from feed_rows import lines_frame
 from test_repeat_runs import write_tables
 
 from tenderlake.operators import profile, records

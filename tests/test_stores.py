@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import lines_frame
+from feed_rows import lines_frame
 from tenderlake.sinks import warehouse as W
 from tenderlake.streaming import ingest as I
 
