@@ -87,11 +87,11 @@ def test_integers_beyond_64_bits_are_rejected(spark):
     assert [tuple(r) for r in out] == [(None, True), (-(2**63), False), (12, False)]
 
 
-def test_leaves_of_one_name_keep_the_last(spark):
-    line = '{"a.b": 1, "a": {"b": 2, "c": 3}}'
-    df = spark.createDataFrame([(1, line)], "line_id bigint, s string").select("line_id", F.try_parse_json("s").alias("v"))
+def test_of_two_leaves_with_one_name_the_nested_one_stays(spark):
+    lines = [(1, '{"a.b": 1, "a": {"b": 2, "c": 3}}'), (2, '{"a": {"b": 2, "c": 3}, "a.b": 1}')]
+    df = spark.createDataFrame(lines, "line_id bigint, s string").select("line_id", F.try_parse_json("s").alias("v"))
     leaves = folders.flatten_nested(folders.flattened(df, 2)).collect()
-    assert sorted(r["column"] for r in leaves) == ["a.b", "a.c"]
+    assert sorted(tuple(r) for r in leaves) == [(i, c, v) for i in (1, 2) for c, v in (("a.b", "2"), ("a.c", "3"))]
 
 
 def test_script_accepts_children_before_their_master(spark, tmp_path):
