@@ -18,6 +18,7 @@ from tenderlake.operators import ledger as L
 from tenderlake.operators import records as R
 from tenderlake.operators import star as S
 from tenderlake.plans.context import input_state, new_folder, read_table
+from tenderlake.sinks import republished
 from tenderlake.sinks import warehouse as W
 from tenderlake.sources.feed import lines_from_table, scan_json_tree as _scan_json_tree
 
@@ -293,6 +294,15 @@ def star_incremental_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.filter(F.col("run_id") > HISTORY_RUN).select("file_path", "record_count", "bad_lines")
 
 
+def load_skip_republished(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every scanned file with the copy that was loaded instead, if any, and its loaded records."""
+
+    def build(store: W.StarStore) -> None:
+        republished.load_without_copies(store, feed(spark, tables_dir), classified(spark, tables_dir))
+
+    return republished.loaded_files(_memo_store(spark, tables_dir, "star-no-copies", build))
+
+
 def surrogate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = W.read_star_tables(incremental_store(spark, tables_dir))
     parts = [tables[spec.name].select(F.lit(spec.name).alias("table_name"), "id", "line_id") for spec in S.CHILDREN]

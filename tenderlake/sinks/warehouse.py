@@ -83,7 +83,7 @@ class StarStore:
         p = "/".join(filter(None, (self.root, folder, table)))
         return p if run_id is None else f"{p}/run_id={run_id}"
 
-    def _read(self, table: str, folder: str = "") -> DataFrame | None:
+    def written(self, table: str, folder: str = "") -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.path(table, folder=folder))
         except AnalysisException as error:
@@ -93,7 +93,7 @@ class StarStore:
 
     # -- ledger -----------------------------------------------------------------
     def ledger(self) -> DataFrame:
-        df = self._read("ledger")
+        df = self.written("ledger")
         if df is None:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         return df.select(*LEDGER_SCHEMA.fieldNames())
@@ -101,12 +101,12 @@ class StarStore:
     def last_run(self) -> int:
         """The last run with ledger rows, 0 if none.  Run ids are gap-free: a stopped run's
         id is taken again by the next one."""
-        df = self._read("ledger")
+        df = self.written("ledger")
         return 0 if df is None else int(df.agg(F.max("run_id")).first()[0] or 0)
 
     def state(self) -> StoreState:
         last = self.last_run()
-        marks = self._read("compactions")
+        marks = self.written("compactions")
         if marks is None:
             return StoreState(last, 0, "")
         newest = marks.agg(F.max(F.struct("run_id", "folder"))).first()[0]
@@ -117,7 +117,7 @@ class StarStore:
         """Rows that committed runs added to a table, with their ``run_id``; None if the table
         was never written.  A compacted table's older rows carry the compaction's run."""
         state = state or self.state()
-        df = self._read(name, state.folder if name in STAR_TABLES else "")
+        df = self.written(name, state.folder if name in STAR_TABLES else "")
         last = state.last if last is None else min(last, state.last)
         return None if df is None else df.filter(F.col("run_id").between(first, last))
 
@@ -144,7 +144,7 @@ class StarStore:
         state = state or self.state()
         found = {}
         for name in STAR_TABLES:
-            if self._read(name, state.folder) is None:
+            if self.written(name, state.folder) is None:
                 found[name] = (0, 0)
                 continue
             files = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
@@ -173,7 +173,7 @@ class StarStore:
     def max_ids(self, last: int) -> dict[str, int]:
         """Largest id per numbered table after run ``last``, from the per-run id marks (one
         small row per table and run), so a new run never scans the stored rows."""
-        marks = self._read("id_marks")
+        marks = self.written("id_marks")
         found = {}
         if marks is not None:
             found = dict(marks.filter(F.col("run_id") <= last).groupBy("table_name").agg(F.max("max_id")).collect())
@@ -248,6 +248,7 @@ def load_star_run(
     stop_before_ledger: bool = False,
     ledger_rows: DataFrame | None = None,
     classified: DataFrame | None = None,
+    skipped: DataFrame | None = None,
 ) -> int | None:
     """Load one run into the store and return its run id (None when nothing to load).
 
@@ -258,9 +259,11 @@ def load_star_run(
     per key (its last record in canonical order), and the ledger rows come last.
     ``ledger_rows`` (columns of :func:`seed_ledger`) replace the generated ledger rows,
     to record a load whose history was kept elsewhere.  ``classified`` may pass in an
-    existing classification of ``lines`` (see ``records.classify_lines``).
+    existing classification of ``lines`` (see ``records.classify_lines``).  ``skipped`` are
+    ledger rows of files that need no load, to be recorded with the run's own.  ``run_ts``
+    stands for the clock; without it, the ledger has the time at which the run's data was stored.
     """
-    run_ts = run_ts or _dt.datetime.now()
+    stored_at, run_ts = run_ts, run_ts or _dt.datetime.now()
     state = store.state()
     run_id = state.last + 1
     todo = pending_files(store, lines, files, run_id)
@@ -292,7 +295,8 @@ def load_star_run(
     if ledger_rows is not None:
         seed_ledger(store, ledger_rows, run_id)
     else:
-        store.write_ledger(run_ledger(file_stats(staged), todo, run_ts), run_id)
+        ledger = run_ledger(file_stats(staged), todo, stored_at or _dt.datetime.now())
+        store.write_ledger(ledger if skipped is None else ledger.unionByName(skipped), run_id)
     return run_id
 
 

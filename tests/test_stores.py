@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from feed_rows import lines_frame
+from tenderlake.sinks import republished
 from tenderlake.sinks import warehouse as W
 from tenderlake.streaming import ingest as I
 
@@ -72,9 +73,13 @@ def test_file_stream_equals_batch_load(spark):
     batch = W.StarStore(spark, tempfile.mkdtemp(prefix="batch-"))
     W.load_star_run(batch, lines_frame(spark, FEED))
     assert snapshot(store) == snapshot(batch)
-    # A restart from the checkpoint finds nothing new and changes nothing.
+    lag = sorted(tuple(r) for r in I.batch_lag(store).collect())
+    assert [r[:4] for r in lag] == [(1, 2, 4, base + dt.timedelta(hours=1)), (2, 2, 3, base + dt.timedelta(hours=3))]
+    assert lag[0][4] < lag[1][4] and all(r[5] == (r[4] - r[3]).total_seconds() for r in lag)
+    # A restart from the checkpoint finds nothing new and changes nothing; a replayed batch keeps its row.
     I.run_stream(I.text_tree_stream(spark, root, max_files=2), loader, checkpoint)
-    assert store.last_run() == 2
+    I.star_loader(store)(lines_frame(spark, FEED), 1)
+    assert store.last_run() == 2 and sorted(tuple(r) for r in I.batch_lag(store).collect()) == lag
 
 
 def test_compacted_store_keeps_rows_and_loads_on(spark):
@@ -117,3 +122,34 @@ def test_files_that_are_not_text_fail_alone(spark):
     W.load_star_run(store, lines)
     assert sorted(r["cig"] for r in store.master().collect()) == ["A", "B"]
     assert [r["file_path"] for r in store.ledger().filter("run_id = 2").collect()] == ["bandi_1.json"]
+
+
+def test_files_published_again_are_skipped(spark):
+    one, two = '{"cig": "A", "codice_fiscale": "1"}', '{"cig": "B"}'
+    files = {
+        "2024/b/partecipanti_5.json": [one, one, two],
+        "2024/a/partecipanti_9.json": ["", one, "{bad", f"  {one}", two],  # the same records
+        "2024/c/varianti_1.json": [one, one, two],  # another kind
+        "2024/d/partecipanti_1.json": [one, two, one],  # another order
+        "2024/e/partecipanti_2.json": [one, two],
+        "2024/f/partecipanti_5.json": ["{bad"],
+        "2024/g/partecipanti_6.json": [""],
+    }
+    lines = lines_frame(spark, files)
+    store = W.StarStore(spark, tempfile.mkdtemp(prefix="copies-"))
+    assert republished.load_without_copies(store, lines) == 1
+    copy = "2024/a/partecipanti_9.json"
+    expected = {p: (None, {1: 3, 2: 3, 3: 3, 4: 3, 5: 2, 6: 0, 7: 0}[i]) for i, p in enumerate(files, 1)}
+    expected[copy] = ("2024/b/partecipanti_5.json", 0)
+    read = lambda: {r["file_path"]: (r["copy_of"], r["records_loaded"]) for r in republished.loaded_files(store).collect()}
+    assert read() == expected
+    plain = W.StarStore(spark, tempfile.mkdtemp(prefix="plain-"))
+    W.load_star_run(plain, lines.filter(F.col("file_path") != copy))
+    assert snapshot(store) == snapshot(plain)
+    assert republished.load_without_copies(store, lines) is None and W.load_star_run(store, lines) is None
+    # a later run knows what earlier ones loaded, and records a copy though nothing is left to load
+    later = lines_frame(spark, {"2020/partecipanti_7.json": [one, two]})
+    assert republished.load_without_copies(store, later) == 2
+    assert read() == expected | {"2020/partecipanti_7.json": ("2024/e/partecipanti_2.json", 0)}
+    assert snapshot(store) == snapshot(plain)
+    assert republished.load_without_copies(store, later) is None
