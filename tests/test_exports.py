@@ -105,3 +105,23 @@ def test_rows_with_odd_amounts_are_kept_and_their_values_listed(spark, tmp_path)
     loaded, lost = exports.load_bidders(spark, str(tmp_path))
     assert [r["importo_offerto"] for r in loaded.orderBy("id").collect()] == [1000.0, 7.5] + [None] * 5
     assert {r["id"]: r["value"] for r in lost.collect()} == dict(enumerate(amounts[3:], 3))
+
+
+def test_rows_with_a_wrong_number_of_fields_are_set_aside(spark, tmp_path):
+    # Staging rows made up for the test: one fits, one is short, one long and over two lines.
+    rows = ['"id","cig","codice_fiscale","ragione_sociale","importo_offerto"', '"1","A","","x, ""y""","2.5"', '"2","B","\\N",""', '"3","C"," 0","one\ntwo, three","1","",""']
+    (tmp_path / "part.csv").write_text("\n".join(rows) + "\n", encoding="utf-8")
+    loaded, rejected = K.load_csv_checked(spark, str(tmp_path), BIDDER_SCHEMA)
+    assert [tuple(r) for r in loaded.collect()] == [(1, "A", "", 'x, "y"', 2.5)]
+    assert sorted(tuple(r)[:4] + tuple(r)[5:] for r in rejected.collect()) == [
+        (2, "B", None, "", 4, rows[2]), (3, "C", " 0", "one\ntwo, three", 7, rows[3])]
+
+
+def test_each_group_has_a_named_file(spark, tmp_path):
+    df = spark.createDataFrame([(1, "a"), (1, None), (2, "")], "request_id int, cig string")
+    K.write_csv_per_group(df, str(tmp_path / "out"), "request_id", [1, 2, 3], "search_20240102")
+    found = {p.name: p.read_text(encoding="utf-8").splitlines() for p in (tmp_path / "out").glob("*.csv")}
+    assert {n: len(x) for n, x in found.items()} == {"search_20240102_1.csv": 3, "search_20240102_2.csv": 2, "search_20240102_3.csv": 1}
+    assert len({x[0] for x in found.values()}) == 1
+    back = K.read_csv_groups(spark, str(tmp_path / "out"), df.schema).collect()
+    assert sorted(map(tuple, back), key=repr) == sorted(map(tuple, df.collect()), key=repr)
