@@ -88,13 +88,14 @@ def _softmax(x: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class RecurrentModel:
-    """Gated recurrent unit with a class-factored softmax."""
+    """Gated recurrent unit with a class-factored softmax.
+
+    ``classes`` holds the class of each number, in ascending order: a class is a range of numbers."""
 
     def __init__(self, classes: np.ndarray, p: dict[str, np.ndarray] | None = None, seed: int = 3):
         self.classes = classes
         self.moments: tuple[int, dict, dict] | None = None
-        order = np.argsort(classes, kind="stable")
-        self.members = np.split(order, np.flatnonzero(np.diff(classes[order])) + 1)
+        self.starts = np.flatnonzero(np.diff(classes, prepend=-1))
         rng = np.random.default_rng(seed)
         draw = lambda *shape: rng.normal(0, 0.1, shape).astype(np.float32)
         self.p = p or {
@@ -112,19 +113,25 @@ class RecurrentModel:
 
     def log_p(self, h: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Natural log-probability of each token after the state in the same row of ``h``."""
-        at = self.classes[tokens]
-        out, _ = _softmax(h @ self.p["class"] + self.p["class_bias"], at)
-        order = np.argsort(at, kind="stable")
-        for rows in np.split(order, np.flatnonzero(np.diff(at[order])) + 1) if len(order) else []:
-            members = self.members[np.searchsorted(self._starts, at[rows[0]])]
-            if len(members) > 1:
-                scores = h[rows] @ self.p["word"][members].T + self.p["word_bias"][members]
-                out[rows] += _softmax(scores, np.searchsorted(members, tokens[rows]))[0]
+        order, goal, groups = self._by_class(tokens)
+        h = h[order]
+        logs, _ = _softmax(h @ self.p["class"] + self.p["class_bias"], self.classes[goal])
+        for rows, members in groups:
+            scores = h[rows] @ self.p["word"][members].T + self.p["word_bias"][members]
+            logs[rows] += _softmax(scores, goal[rows] - members.start)[0]
+        out = np.empty_like(logs)
+        out[order] = logs
         return out
 
-    @property
-    def _starts(self) -> list[int]:
-        return [int(self.classes[m[0]]) for m in self.members]
+    def _by_class(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[slice, slice]]]:
+        """The order that sorts ``tokens``, the sorted tokens, and for each class that has several
+        members and occurs, its range among them and its range of numbers."""
+        order = np.argsort(tokens.astype(np.uint16), kind="stable")  # two bytes are sorted by counting
+        goal = tokens[order]
+        ends = [*self.starts[1:], len(self.classes)]
+        cuts = np.searchsorted(goal, [*self.starts, len(self.classes)])
+        ranges = zip(cuts, cuts[1:], self.starts, ends, strict=False)
+        return order, goal, [(slice(i, j), slice(a, b)) for i, j, a, b in ranges if j > i and b > a + 1]
 
     def gradients(self, h: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray], float]:
         """One window of truncated backpropagation: ``tokens`` is (steps, streams), ``h`` the state
@@ -137,7 +144,8 @@ class RecurrentModel:
             h[tokens[t] == END] = 0  # the next text starts anew
             kept.append(memory)
         g = {k: np.zeros_like(v) for k, v in self.p.items()}
-        flat, goal, n = states.reshape(-1, HIDDEN), tokens.ravel(), tokens.size
+        order, goal, groups = self._by_class(tokens.ravel())
+        flat, n = states.reshape(-1, HIDDEN)[order], tokens.size
         at = self.classes[goal]
         error = flat @ self.p["class"] + self.p["class_bias"]
         logs, sums = _softmax(error, at)
@@ -145,31 +153,34 @@ class RecurrentModel:
         error /= sums[:, None]
         error[np.arange(n), at] -= 1
         g["class"], g["class_bias"] = flat.T @ error, error.sum(axis=0)
-        d_state = error @ self.p["class"].T
-        for c, members in zip(self._starts, self.members, strict=True):
-            rows = np.flatnonzero(at == c)
-            if len(members) > 1 and len(rows):
-                weights = self.p["word"][members]
-                error = flat[rows] @ weights.T + self.p["word_bias"][members]
-                place = np.searchsorted(members, goal[rows])
-                logs, sums = _softmax(error, place)
-                loss -= logs.sum()
-                error /= sums[:, None]
-                error[np.arange(len(rows)), place] -= 1
-                g["word"][members], g["word_bias"][members] = error.T @ flat[rows], error.sum(axis=0)
-                d_state[rows] += error @ weights
+        d_flat = error @ self.p["class"].T
+        for rows, members in groups:
+            weights, place = self.p["word"][members], goal[rows] - members.start
+            error = flat[rows] @ weights.T + self.p["word_bias"][members]
+            logs, sums = _softmax(error, place)
+            loss -= logs.sum()
+            error /= sums[:, None]
+            error[np.arange(len(place)), place] -= 1
+            g["word"][members], g["word_bias"][members] = error.T @ flat[rows], error.sum(axis=0)
+            d_flat[rows] += error @ weights
+        d_state = np.empty_like(d_flat)
+        d_state[order] = d_flat
         d_state = d_state.reshape(states.shape)
-        d = np.zeros_like(h)
+        d, d_input = np.zeros_like(h), np.empty((steps, streams, 3 * HIDDEN), d_flat.dtype)
         for t in range(steps - 1, -1, -1):
             before, token, z, r, new, u = kept[t]
-            d = d * (token != END)[:, None]
-            d_new = d * (1 - z) * (1 - new * new)
-            d_a = np.concatenate([d * (before - new) * z * (1 - z), d_new * u * r * (1 - r), d_new], axis=1)
+            d[token == END] = 0
+            d_a, keep = d_input[t], d * z
+            d_new = (d - keep) * (1 - new * new)
+            np.multiply(keep * (1 - z), before - new, out=d_a[:, :HIDDEN])
+            np.multiply(d_new * u, r * (1 - r), out=d_a[:, HIDDEN : 2 * HIDDEN])
+            d_a[:, 2 * HIDDEN :] = d_new
             d_u = d_a.copy()
             d_u[:, 2 * HIDDEN :] *= r
-            np.add.at(g["input"], token, d_a)
             g["back"] += before.T @ d_u
-            d = d * z + d_u @ self.p["back"].T + d_state[t]
+            d = keep + d_u @ self.p["back"].T + d_state[t]
+        first = np.flatnonzero(np.diff(goal, prepend=-1))  # one sum for each different token
+        g["input"][goal[first]] = np.add.reduceat(d_input.reshape(n, -1)[order], first)
         return h, {k: v / n for k, v in g.items()}, float(loss / n)
 
     def fit(self, streams: np.ndarray, epochs: int, rate: float) -> list[float]:
@@ -291,10 +302,10 @@ def _fit_round(texts: DataFrame, shared: Broadcast, model: RecurrentModel, strea
     return added[0]["n"]
 
 
-def train(docs: DataFrame, text_col: str = "text", streams: int = 128, epochs: int = 3, rate: float = 0.01) -> LanguageModel:
+def train(docs: DataFrame, text_col: str = "text", streams: int = 256, epochs: int = 2, rate: float = 0.03) -> LanguageModel:
     """Learn from all of ``docs``.  The recurrent weights are fitted by all partitions at once, each
-    on its own texts, and averaged after each of ``epochs`` rounds.  An empty table teaches
-    nothing, and all words are then equally unknown."""
+    on its own texts, and averaged after each of ``epochs`` rounds; the learning rate falls from
+    round to round.  An empty table teaches nothing, and all words are then equally unknown."""
     texts = docs.select(F.col(text_col).alias("text"))
     counts = stage(word_counts(texts), "word-counts")
     n, different = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -305,8 +316,8 @@ def train(docs: DataFrame, text_col: str = "text", streams: int = 128, epochs: i
     model, fitted = RecurrentModel(vocabulary.classes()), 0
     # Small partitions are put together: weights that have hardly moved would average to little.
     parts = texts.select(F.col("text").cast("binary").alias("text")).coalesce(max(1, (n + ends) // LEAST))
-    for _ in range(epochs):
-        fitted = _fit_round(parts, shared, model, streams, rate)
+    for done in range(epochs):
+        fitted = _fit_round(parts, shared, model, streams, rate * (1 - done / epochs))
     return LanguageModel(counts, vocabulary, model, fitted)
 
 
