@@ -26,23 +26,25 @@ def has_letter(text: str) -> bool:
     return any(map(str.isalpha, text))
 
 
-def ngram_buckets(text: str) -> np.ndarray:
-    """Buckets of all runs of one, two and three characters, lower-cased."""
-    codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), "<u4").astype(np.uint32)
+def ngram_buckets(text: str, before: str = "") -> np.ndarray:
+    """Buckets of all runs of one, two and three characters that end in ``text``, lower-cased;
+    they may begin in ``before``, the two characters that precede it."""
+    seen = len(before.lower())
+    codes = np.frombuffer((before.lower() + text.lower()).encode("utf-32-le", "replace"), "<u4").astype(np.uint32)
     out, h = [], np.zeros(len(codes), np.uint32)
     for n in range(3):
         h = (h[: len(codes) - n] * np.uint32(0x01000193)) ^ codes[n:]
-        out.append((h * np.uint32(0x9E3779B1)) >> np.uint32(17))
+        out.append((h[max(0, seen - n) :] * np.uint32(0x9E3779B1)) >> np.uint32(17))
         if len(h) < 2:
             break
     return np.concatenate(out)
 
 
-def _parts(text: bytes) -> Iterator[str]:
-    """The text in bounded parts; an n-gram across their border is left out."""
+def _parts(text: bytes) -> Iterator[tuple[str, str]]:
+    """The text in parts of bounded size, each with the two characters before it."""
     whole = text.decode("utf-8", "replace")
     for i in range(0, len(whole), SLICE):
-        yield whole[i : i + SLICE]
+        yield whole[i : i + SLICE], whole[max(0, i - 2) : i]
 
 
 def count_ngrams(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
@@ -57,7 +59,7 @@ def count_ngrams(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
                 for lang, text in zip(langs, texts, strict=True):
                     total = totals.setdefault(lang, np.zeros(BUCKETS, np.int64))
                     for part in _parts(text or b""):
-                        total += np.bincount(ngram_buckets(part), minlength=BUCKETS)
+                        total += np.bincount(ngram_buckets(*part), minlength=BUCKETS)
         for lang, total in totals.items():
             at = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays(
@@ -84,9 +86,9 @@ class LanguageModel:
         """Log-probability of the text with its most likely language, the same summed over all
         languages, the mean per n-gram in that language, and its name; None without a letter."""
         total, size, letters = self.priors.copy(), 0, False
-        for part in _parts(text or b""):
+        for part, before in _parts(text or b""):
             letters = letters or has_letter(part)
-            found = ngram_buckets(part)
+            found = ngram_buckets(part, before)
             size += len(found)
             at, n = np.unique(found, return_counts=True) if len(part) > 50_000 else (found, None)
             total += self.log_p[at].sum(axis=0, dtype=np.float64) if n is None else n @ self.log_p[at].astype(np.float64)
