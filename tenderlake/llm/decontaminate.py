@@ -18,6 +18,8 @@ from tenderlake.plans.context import stage
 
 #: What separates words: ASCII characters other than digits and lower-case letters.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Words of the longest passage that can be looked for: a gram's position is known among 64.
+LONGEST = 127
 
 
 def words(text: Column) -> Column:
@@ -106,8 +108,11 @@ def benchmark_overlap(
     of fewer words counts as one whole window; an item without words matches nothing.  A
     null text has no words.  Rows with the same id and text give equal rows, and rows with
     the same id and different texts are judged each on its own text.  Items with a null id
-    match, but are not listed in ``items``.  An empty benchmark hits nothing.
+    match, but are not listed in ``items``.  An empty benchmark hits nothing.  ``length`` is at
+    most ``LONGEST``.
     """
+    if not 1 <= length <= LONGEST:
+        raise ValueError(f"length must be from 1 to {LONGEST}, not {length}")
     own = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), text_key(F.col(text_col)).alias("text_key"))
     items = stage(
         benchmark.select(F.col(item_id_col).cast("string").alias("item_id"), _word_hashes(F.col(item_text_col)).alias("h"))
