@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import operator
 import zlib
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -83,16 +84,14 @@ class Classifier:
                 self.vectors[at] = rows - step * np.outer(share, back)
 
 
-def shares(text: bytes | None, limit: int = 200_000) -> tuple[np.ndarray, np.ndarray]:
-    """Different buckets of a text and their shares among its features.  For training only:
-    of a text with more than ``limit`` words, every n-th word counts."""
-    found = [w for part in words(text) for w in part]
-    found = found[:: 1 + len(found) // limit] + [AGAIN] * min(limit, repeats(found))
-    n = np.bincount(np.array([f for w in found if len(w) <= LONG for f in word_features(w)], np.int64), minlength=BUCKETS)
-    for word in found:
-        if len(word) > LONG:
-            for features in long_word_features(word):
-                n += np.bincount(features, minlength=BUCKETS)
+def shares(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+    """Different buckets of a text and their shares among its features, counted part by part."""
+    n = np.zeros(BUCKETS, np.int64)
+    for part in words(text):
+        n[word_features(AGAIN)] += repeats(part)
+        for word, times in Counter(part).items():
+            for features in [word_features(word)] if len(word) <= LONG else long_word_features(word):
+                np.add.at(n, features, times)
     at = np.flatnonzero(n)
     n = n[at]
     return at, (n / max(1, n.sum())).astype(np.float32)
