@@ -195,3 +195,18 @@ def test_recurrent_weights_are_fitted_on_every_text(spark):
     assert model.fitted_tokens == model.vocabulary.total == 4 * 6000
     again = recurrent_lm.train(texts)
     assert all((model.model.p[k] == again.model.p[k]).all() for k in model.model.p)
+
+
+def test_runs_of_characters_are_counted_across_the_borders_of_parts(monkeypatch):
+    text = "Über den Wolken, über 雲の上 " * 20
+    whole = np.sort(language_id.ngram_buckets(text))
+    monkeypatch.setattr(language_id, "SLICE", 7)
+    parts = [language_id.ngram_buckets(*part) for part in language_id._parts(text.encode())]
+    assert len(parts) > 50 and (np.sort(np.concatenate(parts)) == whole).all()
+
+
+def test_every_word_of_a_long_training_text_counts():
+    text = b"one two " * 150_000 + b"three " * 7
+    at, share = quality.shares(text)
+    once = 1 / (sum(n * len(quality.word_features(w)) for w, n in ((b"one", 150_000), (b"two", 150_000), (b"three", 7), (quality.AGAIN, 6))))
+    assert share[at == quality.zlib.crc32(b"three") % quality.BUCKETS] == pytest.approx(7 * once, rel=1e-4)
