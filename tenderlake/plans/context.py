@@ -19,11 +19,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def input_state(spark: SparkSession, tables_dir: str) -> str:
-    """Changes whenever a file of the tables folder is added, removed or written anew, so that
+def input_state(spark: SparkSession, tables_dir: str, *names: str) -> str:
+    """Changes whenever a file of the named tables is added, removed or written anew, so that
     results kept for one state of the input are never taken for another."""
     files = (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(tables_dir)
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        .load(f"{tables_dir.rstrip('/')}/{{{','.join(names)}}}.parquet")
         .select("path", "length", "modificationTime")
     )
     seen = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()

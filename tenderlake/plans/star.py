@@ -74,7 +74,7 @@ _STAGED: dict[tuple[str, str, str], str] = {}
 def _staged(spark: SparkSession, tables_dir: str, label: str, build) -> DataFrame:
     """Write ``build()`` once per session and input folder to the shared folder and
     read it back: the feed is parsed once, and later jobs read pruned columns."""
-    key = (spark.sparkContext.applicationId, input_state(spark, tables_dir), label)
+    key = (spark.sparkContext.applicationId, input_state(spark, tables_dir, "feed_lines", "load_ledger"), label)
     with _LOCK:
         path = _STAGED.get(key)
         if path is None:
@@ -238,7 +238,7 @@ _STORES: dict[tuple[str, str, str], str] = {}
 
 def _memo_store(spark: SparkSession, tables_dir: str, label: str, build) -> W.StarStore:
     """Build a store once per session, input folder and scenario."""
-    key = (spark.sparkContext.applicationId, input_state(spark, tables_dir), label)
+    key = (spark.sparkContext.applicationId, input_state(spark, tables_dir, "feed_lines", "load_ledger"), label)
     with _LOCK:
         root = _STORES.get(key)
         if root is None:

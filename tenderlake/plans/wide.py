@@ -156,7 +156,7 @@ _LOCK = threading.Lock()
 
 
 def _memo(spark: SparkSession, tables_dir: str, label: str, build) -> WS.WideStore:
-    key = (spark.sparkContext.applicationId, input_state(spark, tables_dir), label)
+    key = (spark.sparkContext.applicationId, input_state(spark, tables_dir, "feed_lines", "load_ledger"), label)
     with _LOCK:
         root = _STORES.get(key)
         if root is None:
