@@ -107,3 +107,10 @@ def test_quarantine_summary_counts_per_file_and_reason(spark):
     lines = lines_frame(spark, {"a/bandi_1.json": ['{"cig": "A"}', "[1]", "{x", "", '"s"', "{y"], "b/bandi_2.json": ['{"cig": "B"}']})
     got = {(r["file_path"], r["reason"]): (r["lines"], r["first_line_no"]) for r in R.quarantine_summary(R.quarantine_lines(lines)).collect()}
     assert got == {("a/bandi_1.json", "not_object"): (2, 2), ("a/bandi_1.json", "invalid_json"): (2, 3)}
+
+
+def test_blank_lines_are_left_out_without_parsing(spark):
+    kept = R.not_blank(R.classify_lines(lines_frame(spark, {"bandi_1.json": ["{}", "   ", "x"]})))
+    assert sorted(r["status"] for r in kept.collect()) == ["invalid_json", "record"]
+    filters = [x for x in kept._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Filter" in x]
+    assert filters and not any("parse_json" in x.lower() or "parsejson" in x.lower() for x in filters)
