@@ -39,3 +39,14 @@ def test_more_than_ten_thousand_fields_are_profiled(spark):
     recs = records.records(records.classify_lines(lines_frame(spark, {"bandi_1.json": lines})))
     found = profile.profile(spark, profile.normalized_entries(recs)).agg({"position": "max", "*": "count"}).first()
     assert sorted(found) == [10020, 10020]
+
+
+def test_each_load_before_compaction_reads_its_own_files(spark, tmp_path, monkeypatch):
+    # Seven files made up for the test, loaded two at a time.
+    lines_frame(spark, {f"bandi_{i}.json": ['{"cig": "A"}'] for i in range(7)}).write.parquet(str(tmp_path / "feed_lines.parquet"))
+    read, load = [], reports.warehouse.load_star_run
+    monkeypatch.setattr(reports.warehouse, "load_star_run", lambda store, lines, **more: read.append(
+        sorted(r[0] for r in lines.select("file_path").distinct().collect())) or load(store, lines, **more))
+    counts = {r["table_name"]: (r["rows"], r["files_after"]) for r in reports.compact_store(spark, str(tmp_path), 2).collect()}
+    assert read == [[f"bandi_{i}.json" for i in range(7)][at:at + 2] for at in range(0, 7, 2)]
+    assert counts["master"] == (1, 1) and counts["archive"] == (7, 1)
