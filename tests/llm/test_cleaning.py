@@ -9,7 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tenderlake.llm import components, decontaminate, line_dedup, simhash, suffix_index
+from tenderlake.llm import components, decontaminate, jobs, line_dedup, simhash, suffix_index
 
 
 def ascii_lower(text):
@@ -162,3 +162,15 @@ def test_empty_tables_stay_empty(spark, empty, docs):
 def test_passages_too_long_to_be_told_apart_are_refused(docs):
     with pytest.raises(ValueError, match="length"):
         decontaminate.benchmark_overlap(docs, docs, item_id_col="doc_id", length=decontaminate.LONGEST + 1)
+
+
+def test_documents_enter_the_passage_index_in_several_batches(spark, tmp_path, monkeypatch):
+    # Texts made up for the test: each document repeats a passage of the one before.
+    passages = [c * 60 for c in "abcdefg"]
+    docs = [(i, passages[i] + passages[i + 1]) for i in range(6)]
+    spark.createDataFrame(docs, "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    stored, stage = [], suffix_index.stage
+    monkeypatch.setattr(suffix_index, "stage", lambda df, label: stored.append(label) or stage(df, label))
+    lost = {r["doc_id"]: r["n_removed"] for r in jobs.documents_without_repeated_passages(spark, str(tmp_path)).collect()}
+    assert lost == {0: 0} | {i: 60 for i in range(1, 6)}
+    assert stored.count("suffixes") >= 2  # tables that later batches were compared with
