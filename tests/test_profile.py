@@ -23,3 +23,10 @@ def test_keyless_records_are_left_out_after_storing(spark):
     assert [(r["line_id"], r["cig"]) for r in stored.collect()] == [(1001, "A"), (1002, None)]
     kept = WD.with_key(stored)
     assert [(r["cig"], r["_norm"]["x"]["text"]) for r in kept.collect()] == [("A", "2")]
+
+
+def test_a_full_profile_reads_the_records_once(spark):
+    recs = R.records(R.classify_lines(lines_frame(spark, {"b_1.json": ['{"a": "xyz"}', '{"a": 1}', '{"a": "w"}']})))
+    found = PR.full_data_profile(PR.normalized_entries(recs))
+    assert [tuple(r) for r in found.collect()] == [("a", "VARCHAR", 2, 3, 3, "VARCHAR(6)")]
+    assert "from_json" not in found._jdf.queryExecution().optimizedPlan().toString()
