@@ -25,6 +25,16 @@ def test_keyless_records_are_left_out_after_storing(spark):
     assert [(r["cig"], r["_norm"]["x"]["text"]) for r in kept.collect()] == [("A", "2")]
 
 
+def test_a_sample_is_each_files_first_records_and_moves_none(spark):
+    lines = {"b_1.json": ['{"a": 1}', "no record", '{"a": 2}', '{"a": 3}'], "b_2.json": ['{"a": 4}']}
+    recs = stage(R.records(R.classify_lines(lines_frame(spark, lines))), "sampled-records")
+    for n in (1, 2, 9):
+        ranked = {r["line_id"] for r in PR.sample_per_file(recs, n).collect()}
+        assert {r["line_id"] for r in PR.sampled(recs, n).collect()} == ranked
+    plan = PR.sampled(recs, 2)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_a_full_profile_reads_the_records_once(spark):
     recs = R.records(R.classify_lines(lines_frame(spark, {"b_1.json": ['{"a": "xyz"}', '{"a": 1}', '{"a": "w"}']})))
     found = PR.full_data_profile(PR.normalized_entries(recs))
