@@ -40,3 +40,11 @@ def test_a_full_profile_reads_the_records_once(spark):
     found = PR.full_data_profile(PR.normalized_entries(recs))
     assert [tuple(r) for r in found.collect()] == [("a", "VARCHAR", 2, 3, 3, "VARCHAR(6)")]
     assert "from_json" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_wide_values_are_taken_from_the_fields_a_record_has(spark):
+    recs = R.records(R.classify_lines(lines_frame(spark, {"b_1.json": ['{"cig": "A", "x": "5", "y": [1]}', '{"cig": "B", "x": 7, "y": " n/a "}']})))
+    fields = [{"field": f, "column_name": f.upper(), "type": t} for f, t in (("cig", "VARCHAR"), ("x", "INT"), ("y", "VARCHAR"))]
+    found = WD.project_wide(stage(WD.wide_records(recs), "wide-records"), fields)
+    assert {r["cig"]: r["fields"] for r in found.collect()} == {"A": {"X": "5", "Y": "[1]"}, "B": {"X": "7"}}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("element_at(_norm") == 0
