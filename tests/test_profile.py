@@ -48,3 +48,10 @@ def test_wide_values_are_taken_from_the_fields_a_record_has(spark):
     found = WD.project_wide(stage(WD.wide_records(recs), "wide-records"), fields)
     assert {r["cig"]: r["fields"] for r in found.collect()} == {"A": {"X": "5", "Y": "[1]"}, "B": {"X": "7"}}
     assert found._jdf.queryExecution().optimizedPlan().toString().count("element_at(_norm") == 0
+
+
+def test_text_after_an_object_makes_a_line_invalid(spark):
+    bad = ['{"a": 1}] {"b": 2}', '{"a": 1} ]', '{"a": 1}, null', '{"a": 1}, {"b": 2}', '{"a": 1} x', '{"a": 1}}', '{"a": 1},']
+    good = ['{"a": [{"b": 1}]}', '{"a": "}]"}', "{}", '{"a": [{}], "b": [1, 2]}']
+    found = R.classify_lines(lines_frame(spark, {"b_1.json": bad + good})).orderBy("line_no").collect()
+    assert [r["status"] for r in found] == ["invalid_json"] * len(bad) + ["record"] * len(good)
