@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tenderlake.operators.numbering import first_n_per_group, number_rows
+from tenderlake.operators.numbering import end_of_first_n, first_n_per_group, number_rows
 
 
 @settings(max_examples=10, deadline=None)
@@ -36,3 +36,15 @@ def test_first_n_per_group(spark, rows, n, chunk):
         for rank, ln in enumerate(sorted(ln for g, ln in rows if g == f)[:n], start=1):
             want.add((f, ln, rank))
     assert got == want
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    rows=st.lists(st.tuples(st.sampled_from(["a", "b"]), st.integers(1, 50)), min_size=1, max_size=60),
+    n=st.integers(1, 10),
+    block=st.integers(1, 6),
+)
+def test_end_of_first_n(spark, rows, n, block):
+    df = spark.createDataFrame(rows, "f string, line_no int")
+    got = dict(end_of_first_n(df, "f", "line_no", n, block_rows=block).collect())
+    assert got == {f: sorted(ln for g, ln in rows if g == f)[:n][-1] for f in {f for f, _ in rows}}
