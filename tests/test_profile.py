@@ -55,3 +55,12 @@ def test_text_after_an_object_makes_a_line_invalid(spark):
     good = ['{"a": [{"b": 1}]}', '{"a": "}]"}', "{}", '{"a": [{}], "b": [1, 2]}']
     found = R.classify_lines(lines_frame(spark, {"b_1.json": bad + good})).orderBy("line_no").collect()
     assert [r["status"] for r in found] == ["invalid_json"] * len(bad) + ["record"] * len(good)
+
+
+def test_stored_records_give_the_same_profile_as_their_lines(spark):
+    recs = R.records(R.classify_lines(lines_frame(spark, {
+        "b_1.json": ['{"z": 1, "X y": "ab", "a": [1], "x_y": 2.5, "n": null}', '{"a": "", "cig": "K"}'], "c_1.json": ['{"new": true, "Z": 1e3, "z": 7}']})))
+    stored = stage(WD.wide_records(recs), "wide-records")
+    found = sorted(PR.profile(spark, WD.placed_entries(stored)).collect())
+    assert found == sorted(PR.profile(spark, PR.normalized_entries(recs)).collect())
+    assert [r["field"] for r in sorted(found, key=lambda r: r["position"])] == ["z", "a", "x_y", "cig", "new"]
