@@ -1,6 +1,8 @@
 """Field statistics and records with normalised names: their values, and that entries aren't sorted."""
 
 from feed_rows import lines_frame
+from pyspark.sql import functions as F
+
 from tenderlake.operators import profile as PR
 from tenderlake.operators import records as R
 from tenderlake.operators import wide as WD
@@ -64,3 +66,10 @@ def test_stored_records_give_the_same_profile_as_their_lines(spark):
     found = sorted(PR.profile(spark, WD.placed_entries(stored)).collect())
     assert found == sorted(PR.profile(spark, PR.normalized_entries(recs)).collect())
     assert [r["field"] for r in sorted(found, key=lambda r: r["position"])] == ["z", "a", "x_y", "cig", "new"]
+
+
+def test_any_files_are_profiled_from_statistics_of_all(spark):
+    recs = R.records(R.classify_lines(lines_frame(spark, {"b_1.json": ['{"a": 1, "b": 2}'], "c_1.json": ['{"b": "text", "a": 1}', '{"b": "t"}']})))
+    one = F.col("file_path").endswith("b_1.json")
+    of_all = PR.file_statistics(PR.normalized_entries(recs))
+    assert sorted(PR.profile_of(spark, of_all.filter(one)).collect()) == sorted(PR.profile(spark, PR.normalized_entries(recs.filter(one))).collect())
