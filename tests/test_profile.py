@@ -7,6 +7,7 @@ from tenderlake.operators import profile as PR
 from tenderlake.operators import records as R
 from tenderlake.operators import wide as WD
 from tenderlake.plans.context import stage
+from tenderlake.sinks.widestore import WideStore, load_wide_run
 
 
 def test_entries_are_counted_without_being_sorted(spark):
@@ -73,3 +74,19 @@ def test_any_files_are_profiled_from_statistics_of_all(spark):
     one = F.col("file_path").endswith("b_1.json")
     of_all = PR.file_statistics(PR.normalized_entries(recs))
     assert sorted(PR.profile_of(spark, of_all.filter(one)).collect()) == sorted(PR.profile(spark, PR.normalized_entries(recs.filter(one))).collect())
+
+
+def test_wide_load_gathers_no_field_in_one_task(spark, tmp_path, monkeypatch):
+    plans, write = {}, WideStore.write
+
+    def seen(store, df, table, run_id, folder=""):
+        plans[table] = df._jdf.queryExecution().executedPlan().toString()
+        write(store, df, table, run_id, folder)
+
+    monkeypatch.setattr(WideStore, "write", seen)
+    store = WideStore(spark, str(tmp_path / "wide"))
+    load_wide_run(store, lines_frame(spark, {"b_1.json": ['{"cig": "A", "n": 1, "l": [1]}', '{"cig": "A", "n": 2}', '{"cig": "B", "n": "x", "l": [2]}']}))
+    assert all("SortMergeJoin" not in plans[table] for table in ("wide", "side", "rejected"))
+    assert sorted(tuple(r) for r in store.wide().select("cig", "n").collect()) == [("A", 1), ("B", None)]
+    assert sorted(tuple(r) for r in store.side().select("cig", "value_json").collect()) == [("A", "[1]"), ("B", "[2]")]
+    assert [tuple(r) for r in store.table("rejected").select("field", "original").collect()] == [("n", "x")]
