@@ -91,3 +91,17 @@ def test_wide_load_gathers_no_field_in_one_task(spark, tmp_path, monkeypatch):
     assert sorted(tuple(r) for r in store.wide().select("cig", "n").collect()) == [("A", 1), ("B", None)]
     assert sorted(tuple(r) for r in store.side().select("cig", "value_json").collect()) == [("A", "[1]"), ("B", "[2]")]
     assert [tuple(r) for r in store.table("rejected").select("field", "original").collect()] == [("n", "x")]
+
+
+def test_records_give_rows_for_json_fields_alone(spark):
+    feed = {"bandi_1.json": ['{"cig": "A", "cpv": {"b": 1, "a": 2}, "n": 1}', '{"CIG": "A", "cpv": [3], "n": {"x": 1}}'],
+            "bandi_2.json": ['{"cig": "A", "cpv": null}', '{"cig": "B", "cpv": 7, "n": 2}', '{"cpv": [9]}']}
+    keyed = WD.with_key(WD.wide_records(R.records(R.classify_lines(lines_frame(spark, feed)))))
+    prof = spark.createDataFrame([("cig", "VARCHAR"), ("cpv", "JSON"), ("n", "INT")], "field string, type string")
+    rows = WD.side_rows(keyed, prof)
+    assert "Join" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(rows.select("cig", "field", "value_json").collect()) == [
+        ("A", "cpv", "[3]"), ("A", "cpv", '{"a":2,"b":1}'), ("B", "cpv", "7")]
+    assert sorted(WD.upsert_side(rows).select("cig", "value_json", "source_file").collect()) == [
+        ("A", "[3]", "bandi_1.json"), ("B", "7", "bandi_2.json")]
+    assert WD.side_rows(keyed, prof.filter("field = 'n'")).count() == 0
