@@ -153,3 +153,19 @@ def test_files_published_again_are_skipped(spark):
     assert read() == expected | {"2020/partecipanti_7.json": ("2024/e/partecipanti_2.json", 0)}
     assert snapshot(store) == snapshot(plain)
     assert republished.load_without_copies(store, later) is None
+
+
+def test_last_run_tells_where_ids_go_on(spark, monkeypatch):
+    """A load doesn't read the marks of all runs before it, unless the last one only recorded a ledger."""
+    lines = lines_frame(spark, FEED)
+    store = W.StarStore(spark, tempfile.mkdtemp(prefix="marks-"))
+    paths = list(FEED)
+    for path in paths[:2]:
+        W.load_star_run(store, lines, files=spark.createDataFrame([(path,)], "file_path string"))
+    tables = W.read_star_tables(store)
+    largest = {name: tables[name].agg(F.coalesce(F.max("id"), F.lit(0))).first()[0] for name in W.NUMBERED_TABLES}
+    read, written = [], W.StarStore.written
+    monkeypatch.setattr(W.StarStore, "written", lambda self, table, folder="", run_id=None: read.append((table, run_id)) or written(self, table, folder, run_id))
+    assert store.max_ids(2) == largest and read == [("id_marks", 2)]
+    W.seed_ledger(store, spark.createDataFrame([], W.LEDGER_SCHEMA), 3)
+    assert store.max_ids(3) == largest
